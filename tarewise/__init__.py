@@ -8,3 +8,19 @@ and live with Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's task-side code by value with each job.
+
+    The few steps that run Python inside tasks (the deadband scan, stateful
+    streaming) then need no copy of the package installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    import tarewise
+
+    cloudpickle.register_pickle_by_value(tarewise)
+
+
+_ship_with_tasks()

@@ -196,8 +196,7 @@ def _chain(keys: Sequence[str]):
         prev_last = None
         prev_records = None
         prev_in_last = None
-        for row in pdf.itertuples(index=False):
-            r = row._asdict()
+        for r in pdf.to_dict("records"):
             band = None if pd.isna(r["_band"]) else int(r["_band"])
             start = effective_anchor(None if pd.isna(r["_anchor0"]) else int(r["_anchor0"]))
             first = tuple(r[f"_first_{k}"] for k in keys)
@@ -220,31 +219,32 @@ def _chain(keys: Sequence[str]):
 
 
 def _replay(keys: Sequence[str], out_schema: StructType, carry: Sequence[str]):
+    """Replay each chunk from its incoming anchor; a new key inside a chunk starts afresh."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow_schema = _arrow_schema(out_schema)
-        first_segment = True
+        last_chunk = None
         last_key = None
-        anchor = None
+        anchor = 0
         last_id = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            cols = _rows(batch, ["_in", "_band", "_anchor0", "reading_id", "weight", *keys])
-            ins, bands, anchors, ids, weights = cols[:5]
-            key_cols = cols[5:]
+            cols = _rows(batch, ["_chunk", "_in", "_anchor0", "reading_id", "weight", "_band", *keys])
+            chunks, ins, anchors, ids, weights, bands = cols[:6]
+            key_cols = cols[6:]
             carried = _rows(batch, carry)
             out = {n: [] for n in carry}
             out_raw, out_w, out_changed = [], [], []
             for i in range(batch.num_rows):
                 key = tuple(k[i] for k in key_cols)
-                if key != last_key or anchor is None:
-                    if last_key is None and first_segment:
-                        anchor = ins[i] if ins[i] is not None else effective_anchor(anchors[i])
-                    else:
-                        anchor = effective_anchor(anchors[i])
-                    first_segment = False
-                    last_key = key
-                    last_id = None
+                if chunks[i] != last_chunk:
+                    # The chained incoming anchor already continues a key split over chunks.
+                    anchor = ins[i] if ins[i] is not None else effective_anchor(anchors[i])
+                    last_chunk, last_key, last_id = chunks[i], key, None
+                elif key != last_key:
+                    anchor = effective_anchor(anchors[i])
+                    last_key, last_id = key, None
                 rid = ids[i]
                 if rid == last_id:
                     continue
