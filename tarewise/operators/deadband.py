@@ -329,3 +329,12 @@ def stabilize_shared(readings: DataFrame, config: DataFrame, partitions: int | N
     base = readings.select("reading_id", "scale_id", "ts", "weight")
     out = stabilize_sequence(base, config, (), partitions)
     return out.select("reading_id", "scale_id", "ts", "raw_weight", "weight", "anchor_changed")
+
+
+def anchor_change_counts(stabilized: DataFrame) -> DataFrame:
+    """Daily readings, anchor changes and NULL weights per scale, from a stabilized history."""
+    return stabilized.groupBy(*SCALE_KEY, F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("anchor_changed"), True)).alias("changes"),
+        F.count(F.when(F.col("raw_weight").isNull(), True)).alias("null_weights"),
+    )

@@ -251,6 +251,7 @@ def scale_display(
     requests: DataFrame | None = None,
     rules: str = "dec19",
     accumulate: Callable[[Column, Column], Column] | None = None,
+    labels: bool = True,
 ) -> DataFrame:
     """The screen row of every requested scale (default: every scale) under ``rules``.
 
@@ -263,7 +264,7 @@ def scale_display(
     if rules == "dec19":
         reqs = stabilize_weight(reqs, scale_config(t.settings))
     reqs = reqs.select(*KEY, F.col("weight").alias("w"))
-    return judge(reqs, t, rules, accumulate)
+    return judge(reqs, t, rules, accumulate, labels)
 
 
 def authorize(t) -> DataFrame:
@@ -282,3 +283,66 @@ def capture_evaluation(t) -> DataFrame:
     return d.where(F.col("outcome") == ACTIVE).select(
         *KEY, "capture_code", "direction_code", "tare_weight", "gross_weight", "net_weight"
     )
+
+
+def display_one_scale(t, company_id: int, branch_id: int, scale_id: int, rules: str = "dec19") -> DataFrame:
+    """The display row of one requested scale, as a screen asks for it.
+
+    The scale key is pushed into the readings scan and the branch into the
+    assignments scan, so a single request reads only its own scale's and
+    branch's rows. A scale without readings still gives one row (its weight
+    is NULL and takes the else branch of every comparison).
+    """
+    spark = t.spark
+    key = (F.col("company_id") == company_id) & (F.col("branch_id") == branch_id)
+    scoped = t.with_table("readings", t.readings.where(key & (F.col("scale_id") == scale_id))).with_table(
+        "assignments", t.assignments.where(key)
+    )
+    request = spark.createDataFrame([(company_id, branch_id, scale_id)], "company_id bigint, branch_id bigint, scale_id bigint")
+    return scale_display(scoped, request, rules)
+
+
+def display_replay(t, accumulate: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """A display row for every reading ever taken, judged against today's tables.
+
+    Each reading is first steadied by the per-scale deadband over its
+    scale's whole history; that weight is then judged as the current weight,
+    without applying the deadband again. Old readings meet current
+    assignments and tickets (the tables hold no history to travel back to).
+    """
+    from tarewise.operators.deadband import stabilize_history
+
+    steady = stabilize_history(t.readings, scale_config(t.settings))
+    reqs = steady.select(*KEY, "reading_id", "ts", F.col("weight"), F.col("weight").alias("w"))
+    return judge(reqs, t, "dec19", accumulate)
+
+
+def revision_drift(t) -> DataFrame:
+    """Per scale: outcome and the capture code under each of the three rule revisions."""
+    codes = {}
+    for rules in RULES:
+        d = scale_display(t, rules=rules, labels=False)
+        codes[rules] = d.select(*KEY, "outcome", F.col("capture_code").alias(f"capture_{rules}"))
+    j = codes["dec19"].join(codes["nov19"].drop("outcome"), KEY).join(codes["nov17"].drop("outcome"), KEY)
+    a, b, c = F.col("capture_dec19"), F.col("capture_nov19"), F.col("capture_nov17")
+    differs = ~(a.eqNullSafe(b) & b.eqNullSafe(c))
+    return j.select(*KEY, "outcome", "capture_dec19", "capture_nov19", "capture_nov17", differs.alias("differs"))
+
+
+def scale_status_summary(display: DataFrame) -> DataFrame:
+    """Per branch: scales active, denied for an inactive card, denied for a closed job, idle."""
+    outcome, auth = F.col("outcome"), F.col("auth_code")
+    return display.groupBy("company_id", "branch_id").agg(
+        F.count(F.lit(1)).alias("scales"),
+        F.count(F.when(outcome == ACTIVE, True)).alias("active"),
+        F.count(F.when((outcome == DENIED) & (auth == 4), True)).alias("denied_card"),
+        F.count(F.when((outcome == DENIED) & (auth == 5), True)).alias("denied_closed"),
+        F.count(F.when(outcome == IDLE, True)).alias("idle"),
+    )
+
+
+def capture_outcomes_daily(replay: DataFrame) -> DataFrame:
+    """Daily count of display verdicts (outcome, capture code) per scale."""
+    return replay.groupBy(*KEY, F.to_date("ts").alias("day"), "outcome", "capture_code").agg(
+        F.count(F.lit(1)).alias("readings")
+    )
