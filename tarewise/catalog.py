@@ -21,7 +21,11 @@ from tarewise.operators import rules as _rules
 from tarewise.operators import settings as _set
 from tarewise.plans import display as _disp
 from tarewise.sources import sinks as _sinks
+from tarewise.session import run_dir as _run_dir
 from tarewise.sources.tables import Tables, scan_readings as _scan_readings
+from tarewise.streaming import live as _live
+from tarewise.streaming.readings import readings_stream as _readings_stream
+from tarewise.streaming.stabilize import stabilize_stream as _stabilize_stream
 
 # The listing a client opens by default: company 1, all branches, job 1,
 # local time five hours behind the stored time, status 1, no search text.
@@ -285,6 +289,38 @@ def search_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list.search_assignments(_t(spark, data_dir), DEFAULT_SEARCH)
 
 
+# --- streams ------------------------------------------------------------------------
+# Each runs its streaming query over every reading available now (a bounded
+# number of files per micro-batch), into a fresh folder under the session's
+# shared checkpoint folder, and returns the table the query wrote.
+
+STREAM_FILES_PER_TRIGGER = 64
+
+
+def stabilize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    root = _run_dir(spark, "stabilize-stream")
+    stream = _readings_stream(spark, data_dir, STREAM_FILES_PER_TRIGGER)
+    steady = _stabilize_stream(stream, _set.scale_config(t.settings))
+    _live.run_to_end(lambda: _live.append_stream(steady, f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.schema(steady.schema).parquet(f"{root}/out")
+
+
+def display_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    root = _run_dir(spark, "display-stream")
+    stream = _readings_stream(spark, data_dir, STREAM_FILES_PER_TRIGGER)
+    _live.run_to_end(lambda: _live.display_stream(stream, t, f"{root}/out", f"{root}/checkpoint"))
+    return _live.read_display_stream(spark, f"{root}/out")
+
+
+def scale_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_dir(spark, "snapshot-stream")
+    stream = _readings_stream(spark, data_dir, STREAM_FILES_PER_TRIGGER)
+    _live.run_to_end(lambda: _live.scale_snapshot_stream(stream, f"{root}/out", f"{root}/checkpoint"))
+    return _live.read_scale_snapshot(spark, f"{root}/out")
+
+
 # --- tickets and reports ----------------------------------------------------------------
 
 

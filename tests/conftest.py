@@ -60,6 +60,15 @@ def small_dir():
     return f"{root.rstrip('/')}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    root = data_root()
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{root.rstrip('/')}/odd"
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tarewise-run-")
