@@ -145,12 +145,16 @@ def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
     are then looked up among the open tickets, so the ticket table is
     filtered by a semi-join instead of being joined to every candidate.
     """
+    from tarewise.plans.sizing import maybe_broadcast, sized
+
     c = candidates if candidates is not None else weighing_candidates(t)
     cols = [x for x in c.columns if x not in ("company_id", "branch_id")]
     first = c.groupBy("company_id", "branch_id").agg(F.min(F.struct(*cols)).alias("p")).select(
         "company_id", "branch_id", "p.*"
     )
-    pairs = first.select("job_id", "vehicle_id")
+    # One row per branch: broadcast to the ticket scan once its size is checked.
+    first, small = sized(first)
+    pairs = maybe_broadcast(first.select("job_id", "vehicle_id"), small)
     tickets = open_tickets(t.weighings).join(pairs, ["job_id", "vehicle_id"], "left_semi")
     best = tickets.groupBy("job_id", "vehicle_id").agg(F.max(F.struct("weighing_id", "open_tare")).alias("o"))
     return first.join(best, ["job_id", "vehicle_id"], "left").select(
@@ -169,7 +173,7 @@ def candidate_drop_reasons(t) -> DataFrame:
         "assignment_id", "company_id", "branch_id", "job_id", "vehicle_id", "card_id", "deleted"
     )
     d = _dims(t)
-    cards = d["cards"].select("company_id", "branch_id", "card_id", F.lit(True).alias("has_card"))
+    cards = d["cards"].select("company_id", "branch_id", "card_id", F.lit(True).alias("has_card")).distinct()
     jobs = d["jobs"].select("job_id", "product_id", "quality_id", F.lit(True).alias("has_job"))
     products = d["products"].select("product_id", F.lit(True).alias("has_product"))
     qualities = d["qualities"].select("quality_id", F.lit(True).alias("has_quality"))

@@ -47,6 +47,7 @@ from tarewise.operators.settings import (
     setting_value,
     with_code_label,
 )
+from tarewise.plans.sizing import maybe_broadcast, sized
 from tarewise.sources.schemas import SCALE_KEY
 
 KEY = list(SCALE_KEY)
@@ -124,29 +125,33 @@ def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def candidate_context(t, rules: str = "dec19", accumulate: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def candidate_context(
+    t, rules: str = "dec19", accumulate: Callable[[Column, Column], Column] | None = None
+) -> tuple[DataFrame, bool]:
     """The picked candidate of each branch with everything the screen needs about it.
 
-    At most one row per (company, branch), so this frame is bounded by the
-    branch table and is safe to broadcast to any number of requests.
+    At most one row per (company, branch). Returns the frame and whether its
+    counted size allows broadcasting it; every lookup below adds columns to
+    the picked rows without adding rows, so that count holds for the result.
     """
     _check_rules(rules)
     cands = weighing_candidates(t, extra=("truck_tare", "trailer_tare", "tare_tolerance", "done_weight"))
-    picked = pick_candidate(t, cands)
+    picked, small = sized(pick_candidate(t, cands))
     ticket_keys = ["company_id", "job_id", "vehicle_id"]
     # The semi-joins reduce the ticket table to the picked candidates' tickets before any grouping.
-    tickets = t.weighings.join(F.broadcast(picked.select(*ticket_keys)), ticket_keys, "left_semi")
+    tickets = t.weighings.join(maybe_broadcast(picked.select(*ticket_keys), small), ticket_keys, "left_semi")
     prev = previous_tare(tickets, rules)
     ctx = picked.join(prev.select(*ticket_keys, "prev_tare", *([] if rules == "nov17" else ["has_history"])), ticket_keys, "left")
     ctx = ctx.withColumn("prev_tare", F.coalesce("prev_tare", _zero()))
     if rules != "nov17":
         ctx = ctx.withColumn("has_history", F.coalesce("has_history", F.lit(False)))
-        job_tickets = t.weighings.join(F.broadcast(picked.select("company_id", "job_id")), ["company_id", "job_id"], "left_semi")
+        job_keys = maybe_broadcast(picked.select("company_id", "job_id"), small)
+        job_tickets = t.weighings.join(job_keys, ["company_id", "job_id"], "left_semi")
         lots = current_lot(lot_totals(job_tickets))
         ctx = ctx.join(lots, ["company_id", "job_id"], "left").withColumn(
             "advance", F.coalesce("advance", _zero())
         ).withColumn("lot_to_close", F.coalesce("lot_to_close", F.lit(1).cast("bigint")))
-    progress = job_progress(t.jobs.join(F.broadcast(picked.select("job_id")), "job_id", "left_semi"), rules)
+    progress = job_progress(t.jobs.join(maybe_broadcast(picked.select("job_id"), small), "job_id", "left_semi"), rules)
     ctx = ctx.join(progress, "job_id", "left")
     if rules == "nov17":
         tare_min, gross_min = tare_envelope_columns("nov17")
@@ -154,7 +159,7 @@ def candidate_context(t, rules: str = "dec19", accumulate: Callable[[Column, Col
     else:
         acc, rem = batch_progress_columns(accumulate)
         ctx = ctx.withColumn("batch_accumulated", acc).withColumn("batch_remaining", rem)
-    return ctx
+    return ctx, small
 
 
 def _settings_row(t, rules: str) -> DataFrame:
@@ -195,10 +200,12 @@ def judge(
     exactly once. Returns the request columns plus ``DISPLAY_COLUMNS``.
     """
     _check_rules(rules)
-    ctx = candidate_context(t, rules, accumulate)
+    ctx, small = candidate_context(t, rules, accumulate)
     extra = [c for c in requests.columns if c not in KEY and c != "w"]
-    # ctx has at most one row per branch and the settings row exactly one.
-    j = requests.join(F.broadcast(ctx), ["company_id", "branch_id"], "left").crossJoin(F.broadcast(_settings_row(t, rules)))
+    # ctx has at most one row per branch (size checked); the settings row is exactly one row.
+    j = requests.join(maybe_broadcast(ctx, small), ["company_id", "branch_id"], "left").crossJoin(
+        F.broadcast(_settings_row(t, rules))
+    )
     outcome, auth = authorize_columns()
     j = j.withColumn("outcome", outcome).withColumn("auth_code", auth)
     j = provisional_weights(j).withColumn("capture_code_active", capture_code(rules))
@@ -269,10 +276,10 @@ def scale_display(
 
 def authorize(t) -> DataFrame:
     """Outcome (active, denied, idle) and authorization code of every scale."""
-    ctx = candidate_context(t)
+    ctx, small = candidate_context(t)
     reqs = scale_snapshot(t.readings).select(*KEY)
     state = F.broadcast(display_state(t.settings).select(F.col("auth_code").alias("state_auth")))
-    j = reqs.join(F.broadcast(ctx), ["company_id", "branch_id"], "left").crossJoin(state)
+    j = reqs.join(maybe_broadcast(ctx, small), ["company_id", "branch_id"], "left").crossJoin(state)
     outcome, auth = authorize_columns()
     return j.select(*KEY, outcome.alias("outcome"), auth.alias("auth_code"))
 

@@ -1,0 +1,27 @@
+"""Broadcasting a derived frame only after its size has been checked.
+
+Some frames are small by construction (one row per branch, say) but not
+bounded by any declared table size. Before such a frame is broadcast to a
+large one, it is persisted and counted; above the limit the caller falls
+back to a shuffled join. The count runs once on the persisted rows, which
+the join then reuses, and a lost executor only costs recomputing them.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a per-branch frame (a few dozen narrow columns) that still broadcast cheaply.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(df, small)``: the persisted frame, and whether it has at most ``max_rows`` rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
