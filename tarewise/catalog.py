@@ -122,7 +122,7 @@ def save_capture_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    steady = _band.stabilize_weight(_read.scale_snapshot(t.readings), _set.scale_config(t.settings))
+    steady = _band.stabilize_weight(_read.scale_snapshot(t.readings, ("weight",)), _set.scale_config(t.settings))
     return _sinks.save_anchor(t.settings, steady)
 
 
@@ -155,7 +155,7 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stabilize_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    steady = _band.stabilize_weight(_read.scale_snapshot(t.readings), _set.scale_config(t.settings))
+    steady = _band.stabilize_weight(_read.scale_snapshot(t.readings, ("weight",)), _set.scale_config(t.settings))
     return steady.select(*SCALE_KEY, "raw_weight", "weight", "anchor_changed")
 
 

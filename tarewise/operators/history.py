@@ -26,18 +26,24 @@ def previous_tare(weighings: DataFrame, rules: str = "dec19") -> DataFrame:
     ``has_history`` marks that a ticket exists. The earliest rules take the
     latest ticket's tare whatever its state, NULL read as 0.
     """
+    # max_by on the unique ticket id keeps primitive aggregation buffers, so this
+    # stays a hash aggregate (a max over a struct would sort every partition).
     latest = (
         live_tickets(weighings)
         .groupBy(*TICKET_KEY)
-        .agg(F.max(F.struct("weighing_id", "tare_weight", "gross_weight")).alias("t"))
+        .agg(
+            F.max("weighing_id").alias("latest_weighing_id"),
+            F.max_by("tare_weight", "weighing_id").alias("latest_tare"),
+            F.max_by("gross_weight", "weighing_id").alias("latest_gross"),
+        )
     )
     zero = F.lit(0).cast("bigint")
     if rules == "nov17":
-        return latest.select(*TICKET_KEY, F.coalesce(F.col("t.tare_weight"), zero).alias("prev_tare"))
-    prev = F.when(F.coalesce(F.col("t.gross_weight") > 0, F.lit(False)), F.col("t.tare_weight")).otherwise(zero)
+        return latest.select(*TICKET_KEY, F.coalesce(F.col("latest_tare"), zero).alias("prev_tare"))
+    prev = F.when(F.coalesce(F.col("latest_gross") > 0, F.lit(False)), F.col("latest_tare")).otherwise(zero)
     return latest.select(
         *TICKET_KEY,
-        F.col("t.weighing_id").alias("latest_weighing_id"),
+        "latest_weighing_id",
         F.coalesce(prev, zero).alias("prev_tare"),
         F.coalesce(F.col("company_id") > 0, F.lit(False)).alias("has_history"),
     )

@@ -33,20 +33,22 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1).select("reading_id", "scale_id", "copies")
 
 
-def scale_snapshot(readings: DataFrame) -> DataFrame:
+def scale_snapshot(readings: DataFrame, carry: tuple[str, ...] = ("weight", "read_flag")) -> DataFrame:
     """Current reading of every scale: its row with the highest (ts, reading_id).
 
     A ``max`` over a struct led by (ts, reading_id) is a partial aggregate, so
     a scale's history is reduced map-side before the shuffle. Copies are
     identical and so cannot change the result; late rows count by their ts.
+    ``carry`` names the reading's other columns to keep; only those (and the
+    key, ts and id) are read from storage.
     """
-    latest = readings.groupBy(*KEY).agg(F.max(F.struct("ts", "reading_id", "weight", "read_flag")).alias("r"))
-    return latest.select(*KEY, "r.reading_id", "r.ts", "r.weight", "r.read_flag")
+    latest = readings.groupBy(*KEY).agg(F.max(F.struct("ts", "reading_id", *carry)).alias("r"))
+    return latest.select(*KEY, "r.reading_id", "r.ts", *[f"r.{c}" for c in carry])
 
 
 def current_reading(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each requested scale with its current weight and read flag (NULL if unknown)."""
-    snap = snapshot.select(*KEY, "reading_id", "ts", "weight", "read_flag")
+    snap = snapshot.select(*KEY, "reading_id", "ts", *[c for c in ("weight", "read_flag") if c in snapshot.columns])
     return requests.select(*KEY).join(snap, KEY, "left")
 
 

@@ -247,7 +247,7 @@ def judge(
 
 def requests_for(t, requests: DataFrame | None = None) -> DataFrame:
     """Each requested scale with its current reading; by default every scale that has readings."""
-    snap = scale_snapshot(t.readings)
+    snap = scale_snapshot(t.readings, carry=("weight",))
     if requests is None:
         return snap
     return requests.select(*KEY).join(snap, KEY, "left")
@@ -277,7 +277,7 @@ def scale_display(
 def authorize(t) -> DataFrame:
     """Outcome (active, denied, idle) and authorization code of every scale."""
     ctx, small = candidate_context(t)
-    reqs = scale_snapshot(t.readings).select(*KEY)
+    reqs = scale_snapshot(t.readings, carry=()).select(*KEY)
     state = F.broadcast(display_state(t.settings).select(F.col("auth_code").alias("state_auth")))
     j = reqs.join(maybe_broadcast(ctx, small), ["company_id", "branch_id"], "left").crossJoin(state)
     outcome, auth = authorize_columns()
