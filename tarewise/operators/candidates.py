@@ -137,13 +137,15 @@ def candidate_count(t) -> DataFrame:
     )
 
 
-def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
-    """The one candidate per branch: lowest assignment id, then its highest open ticket.
+def pick_candidate_sized(t, candidates: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """The one candidate per branch, and whether that frame is small enough to broadcast.
 
     The lowest assignment per branch is found first with a partial aggregate
-    (one row per branch comes out), and only those few (job, vehicle) pairs
-    are then looked up among the open tickets, so the ticket table is
-    filtered by a semi-join instead of being joined to every candidate.
+    (one row per branch comes out); that frame is persisted and its size
+    checked. Only its few (job, vehicle) pairs are then looked up among the
+    open tickets, so the ticket table is filtered by a semi-join instead of
+    being joined to every candidate. The ticket lookup yields at most one row
+    per pair, so the result has exactly the counted number of rows.
     """
     from tarewise.plans.sizing import maybe_broadcast, sized
 
@@ -152,14 +154,19 @@ def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
     first = c.groupBy("company_id", "branch_id").agg(F.min(F.struct(*cols)).alias("p")).select(
         "company_id", "branch_id", "p.*"
     )
-    # One row per branch: broadcast to the ticket scan once its size is checked.
     first, small = sized(first)
     pairs = maybe_broadcast(first.select("job_id", "vehicle_id"), small)
     tickets = open_tickets(t.weighings).join(pairs, ["job_id", "vehicle_id"], "left_semi")
     best = tickets.groupBy("job_id", "vehicle_id").agg(F.max(F.struct("weighing_id", "open_tare")).alias("o"))
-    return first.join(best, ["job_id", "vehicle_id"], "left").select(
+    picked = first.join(best, ["job_id", "vehicle_id"], "left").select(
         *first.columns, F.col("o.weighing_id").alias("weighing_id"), F.col("o.open_tare").alias("open_tare")
     )
+    return picked, small
+
+
+def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
+    """The one candidate per branch: lowest assignment id, then its highest open ticket."""
+    return pick_candidate_sized(t, candidates)[0]
 
 
 def candidate_drop_reasons(t) -> DataFrame:

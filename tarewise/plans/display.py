@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarewise.operators.candidates import pick_candidate, weighing_candidates
+from tarewise.operators.candidates import pick_candidate_sized, weighing_candidates
 from tarewise.operators.deadband import stabilize_weight
 from tarewise.operators.history import current_lot, lot_totals, previous_tare
 from tarewise.operators.readings import scale_snapshot
@@ -47,7 +47,7 @@ from tarewise.operators.settings import (
     setting_value,
     with_code_label,
 )
-from tarewise.plans.sizing import maybe_broadcast, sized
+from tarewise.plans.sizing import maybe_broadcast
 from tarewise.sources.schemas import SCALE_KEY
 
 KEY = list(SCALE_KEY)
@@ -136,7 +136,7 @@ def candidate_context(
     """
     _check_rules(rules)
     cands = weighing_candidates(t, extra=("truck_tare", "trailer_tare", "tare_tolerance", "done_weight"))
-    picked, small = sized(pick_candidate(t, cands))
+    picked, small = pick_candidate_sized(t, cands)
     ticket_keys = ["company_id", "job_id", "vehicle_id"]
     # The semi-joins reduce the ticket table to the picked candidates' tickets before any grouping.
     tickets = t.weighings.join(maybe_broadcast(picked.select(*ticket_keys), small), ticket_keys, "left_semi")
