@@ -336,6 +336,16 @@ def ticket_net_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hist.ticket_net_check(_t(spark, data_dir).weighings)
 
 
+def ticket_tare_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return _hist.ticket_tare_check(t.weighings, t.vehicles, _set.scale_config(t.settings))
+
+
+def lot_close_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return _rep.lot_close_due(t.weighings, t.jobs)
+
+
 def top_remaining_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rep.top_remaining_jobs(_t(spark, data_dir).jobs, 20)
 

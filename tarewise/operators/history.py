@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarewise.operators.rules import tare_envelope_columns
+
 TICKET_KEY = ["company_id", "job_id", "vehicle_id"]
 
 
@@ -112,3 +114,31 @@ def ticket_net_check(weighings: DataFrame) -> DataFrame:
     return closed.where(~F.col("net_weight").eqNullSafe(expected)).select(
         "weighing_id", "company_id", "job_id", "tare_weight", "gross_weight", "net_weight", expected.alias("expected_net")
     )
+
+
+def ticket_tare_check(weighings: DataFrame, vehicles: DataFrame, config: DataFrame) -> DataFrame:
+    """Closed live tickets that the current screen rules would not have accepted.
+
+    Each ticket is judged against its vehicle's registered envelope (company,
+    vehicle): the tare must lie above the floor (``tare_min``, or the
+    configured minimum tare when that is higher) and at most ``gross_min``;
+    the gross must lie above ``gross_min``. A ticket is reported when either
+    check is not true (a NULL weight fails). Tickets of unknown vehicles are
+    not judged. ``config`` is the one-row scale configuration.
+    """
+    closed = live_tickets(weighings).where(F.col("weighing_status") >= 2).select(
+        "weighing_id", "company_id", "job_id", "vehicle_id", "tare_weight", "gross_weight"
+    )
+    tare_min, gross_min = tare_envelope_columns("dec19")
+    envelope = vehicles.select("company_id", "vehicle_id", tare_min.alias("tare_min"), gross_min.alias("gross_min"))
+    j = closed.join(envelope, ["company_id", "vehicle_id"], "inner").crossJoin(
+        F.broadcast(config.select(F.col("min_tare").alias("_min_tare")))
+    )
+    floor = F.when(F.col("tare_min") > F.col("_min_tare"), F.col("tare_min")).otherwise(F.col("_min_tare"))
+    tare, gross = F.col("tare_weight"), F.col("gross_weight")
+    tare_ok = F.coalesce((tare > floor) & (tare <= F.col("gross_min")), F.lit(False))
+    gross_ok = F.coalesce(gross > F.col("gross_min"), F.lit(False))
+    return j.select(
+        "weighing_id", "company_id", "job_id", "vehicle_id", "tare_weight", "gross_weight", "tare_min", "gross_min",
+        tare_ok.alias("tare_ok"), gross_ok.alias("gross_ok"),
+    ).where(~F.col("tare_ok") | ~F.col("gross_ok"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarewise.operators.history import current_lot, lot_totals
 from tarewise.operators.rules import job_progress
 
 OPEN_STATUSES = (1, 2)
@@ -49,3 +50,24 @@ def approx_net_quantiles(weighings: DataFrame, jobs: DataFrame, accuracy: int =
         F.count(F.lit(1)).alias("tickets"),
         F.percentile_approx("net_weight", 0.5, accuracy).alias("p50"),
     )
+
+
+def lot_close_due(weighings: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Open jobs (status 1 or 2) whose current lot has reached the lot size.
+
+    The current lot and its net weight come from the live tickets of each
+    (company, job), as the screen shows them; the lot size is the job's
+    ``max_weighing``. A lot is due for closing when its weight is at least a
+    positive lot size; ``excess`` is the weight beyond it.
+    """
+    lots = current_lot(lot_totals(weighings))
+    sizes = jobs.where(F.col("job_status").isin(*OPEN_STATUSES)).select(
+        "job_id", F.col("max_weighing").alias("lot_size")
+    )
+    due = lots.join(sizes, "job_id", "inner").where(
+        (F.col("lot_size") > 0) & (F.col("advance") >= F.col("lot_size"))
+    )
+    return due.select(
+        "company_id", "job_id", "lot_to_close", "advance", "lot_size",
+        (F.col("advance") - F.col("lot_size")).alias("excess"),
+    )
