@@ -5,35 +5,21 @@ task. Instead the rows are range-partitioned on the order (a balanced split
 sampled from the data), numbered inside each partition, and shifted by the
 row counts of the partitions before it - a table with one row per
 partition. The partitioning is checkpointed so that the counts and the rows
-come from the same split.
+come from the same split. Everything runs JVM-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tarewise.session import shared_dir
 
-
-def _number_rows(schema: StructType):
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
-        for batch in batches:
-            n = batch.num_rows
-            local = pa.array(range(seen + 1, seen + n + 1), type=pa.int64())
-            seen += n
-            yield pa.RecordBatch.from_arrays([*batch.columns, local], schema=arrow_schema)
-
-    return run
+# monotonically_increasing_id() puts the partition index above bit 33 and the
+# row's index inside its partition below it.
+_PARTITION_SHIFT = 33
 
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "position", partitions: int | None = None) -> DataFrame:
@@ -51,8 +37,10 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
         .withColumn("_part", F.spark_partition_id().cast("bigint"))
         .checkpoint(eager=True)
     )
-    schema = StructType([*ranged.schema.fields, StructField("_local", LongType(), False)])
-    numbered = ranged.mapInArrow(_number_rows(schema), schema)
+    # The checkpoint keeps each partition's rows in sorted order, so the row
+    # index inside the partition is the local rank.
+    local = F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), _PARTITION_SHIFT) + F.lit(1)
+    numbered = ranged.withColumn("_local", local)
     counts = numbered.groupBy("_part").agg(F.max("_local").alias("_n"))
     # One row per partition: a cumulative sum over a table bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
