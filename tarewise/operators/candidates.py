@@ -104,12 +104,19 @@ def open_tickets(weighings: DataFrame) -> DataFrame:
     )
 
 
+def with_open_weighing(df: DataFrame, weighings: DataFrame) -> DataFrame:
+    """Rows of ``df`` with their open tickets on (job, vehicle), any company: k rows for k tickets, else one.
+
+    The ticket table is filtered (undeleted, status below 2) before the join,
+    so only open tickets are shuffled.
+    """
+    return df.join(open_tickets(weighings), ["job_id", "vehicle_id"], "left")
+
+
 def open_weighings(t) -> DataFrame:
     """Each candidate with its open tickets on (job, vehicle): k rows for k tickets, else one."""
     c = weighing_candidates(t).select("assignment_id", "company_id", "branch_id", "job_id", "vehicle_id")
-    return c.join(open_tickets(t.weighings), ["job_id", "vehicle_id"], "left").select(
-        "assignment_id", "company_id", "branch_id", "weighing_id", "open_tare"
-    )
+    return with_open_weighing(c, t.weighings).select("assignment_id", "company_id", "branch_id", "weighing_id", "open_tare")
 
 
 def candidate_count(t) -> DataFrame:

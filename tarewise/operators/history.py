@@ -20,6 +20,19 @@ def live_tickets(weighings: DataFrame) -> DataFrame:
     return weighings.where(F.col("deleted") == F.lit(False))
 
 
+def weighing_history(weighings: DataFrame, keys_of: DataFrame, keys: list[str], broadcast_keys: bool = False) -> DataFrame:
+    """Live tickets, open or closed, whose ``keys`` occur in ``keys_of``.
+
+    A semi-join: each ticket is kept once however many rows of ``keys_of``
+    share its key, so nothing fans out. Broadcast the keys only when their
+    size has been checked.
+    """
+    k = keys_of.select(*keys)
+    if broadcast_keys:
+        k = F.broadcast(k)
+    return live_tickets(weighings).join(k, keys, "left_semi")
+
+
 def previous_tare(weighings: DataFrame, rules: str = "dec19") -> DataFrame:
     """Tare to reuse per (company, job, vehicle), from the highest-id live ticket.
 

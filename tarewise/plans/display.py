@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tarewise.operators.candidates import pick_candidate_sized, weighing_candidates
 from tarewise.operators.deadband import stabilize_weight
-from tarewise.operators.history import current_lot, lot_totals, previous_tare
+from tarewise.operators.history import current_lot, lot_totals, previous_tare, weighing_history
 from tarewise.operators.readings import scale_snapshot
 from tarewise.operators.rules import (
     RULES,
@@ -139,14 +139,13 @@ def candidate_context(
     picked, small = pick_candidate_sized(t, cands)
     ticket_keys = ["company_id", "job_id", "vehicle_id"]
     # The semi-joins reduce the ticket table to the picked candidates' tickets before any grouping.
-    tickets = t.weighings.join(maybe_broadcast(picked.select(*ticket_keys), small), ticket_keys, "left_semi")
+    tickets = weighing_history(t.weighings, picked, ticket_keys, small)
     prev = previous_tare(tickets, rules)
     ctx = picked.join(prev.select(*ticket_keys, "prev_tare", *([] if rules == "nov17" else ["has_history"])), ticket_keys, "left")
     ctx = ctx.withColumn("prev_tare", F.coalesce("prev_tare", _zero()))
     if rules != "nov17":
         ctx = ctx.withColumn("has_history", F.coalesce("has_history", F.lit(False)))
-        job_keys = maybe_broadcast(picked.select("company_id", "job_id"), small)
-        job_tickets = t.weighings.join(job_keys, ["company_id", "job_id"], "left_semi")
+        job_tickets = weighing_history(t.weighings, picked, ["company_id", "job_id"], small)
         lots = current_lot(lot_totals(job_tickets))
         ctx = ctx.join(lots, ["company_id", "job_id"], "left").withColumn(
             "advance", F.coalesce("advance", _zero())
@@ -185,6 +184,34 @@ def authorize_columns() -> tuple[Column, Column]:
     return outcome, auth
 
 
+def fill_placeholders(j: DataFrame, extra: list[str]) -> DataFrame:
+    """The screen's columns: the candidate's values when active, placeholders otherwise.
+
+    Denied and idle rows show 0 for numbers, '-' for texts, no ticket id and
+    a true tare flag, with the stored capture and direction codes. Active
+    rows show the open ticket id or 0, and 0 for missing envelope bounds.
+    """
+    active = F.col("outcome") == ACTIVE
+    cols = [
+        *[F.col(c) for c in KEY],
+        *[F.col(c) for c in extra],
+        F.col("outcome"),
+        F.when(active, F.coalesce(F.col("weighing_id"), _zero())).alias("weighing_id"),
+        F.col("auth_code"),
+        F.when(active, F.col("capture_code_active")).otherwise(F.col("state_capture")).alias("capture_code"),
+        F.when(active, F.col("direction_active")).otherwise(F.col("state_direction")).alias("direction_code"),
+    ]
+    for c in TEXT_COLUMNS:
+        cols.append(F.when(active, F.col(c)).otherwise(F.lit("-")).alias(c))
+    for c in NUMBER_COLUMNS:
+        value = F.col(c) if c in j.columns else _zero()
+        if c in ("tare_min", "gross_min"):
+            value = F.coalesce(value, _zero())
+        cols.append(F.when(active, value).otherwise(_zero()).alias(c))
+    cols.append(F.when(active, F.col("tare_flag")).otherwise(F.lit(True)).alias("tare_flag"))
+    return j.select(*cols)
+
+
 def judge(
     requests: DataFrame,
     t,
@@ -215,25 +242,7 @@ def judge(
     if rules == "nov17":
         j = j.withColumn("advance", projected_advance())
 
-    active = F.col("outcome") == ACTIVE
-    cols = [
-        *[F.col(c) for c in KEY],
-        *[F.col(c) for c in extra],
-        F.col("outcome"),
-        F.when(active, F.coalesce(F.col("weighing_id"), _zero())).alias("weighing_id"),
-        F.col("auth_code"),
-        F.when(active, F.col("capture_code_active")).otherwise(F.col("state_capture")).alias("capture_code"),
-        F.when(active, F.col("direction_active")).otherwise(F.col("state_direction")).alias("direction_code"),
-    ]
-    for c in TEXT_COLUMNS:
-        cols.append(F.when(active, F.col(c)).otherwise(F.lit("-")).alias(c))
-    for c in NUMBER_COLUMNS:
-        value = F.col(c) if c in j.columns else _zero()
-        if c in ("tare_min", "gross_min"):
-            value = F.coalesce(value, _zero())
-        cols.append(F.when(active, value).otherwise(_zero()).alias(c))
-    cols.append(F.when(active, F.col("tare_flag")).otherwise(F.lit(True)).alias("tare_flag"))
-    out = j.select(*cols)
+    out = fill_placeholders(j, extra)
     if labels:
         lab = code_labels(t.settings)
         out = with_code_label(out, lab, "auth", "auth_code", "auth_label")
