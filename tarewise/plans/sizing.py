@@ -9,6 +9,9 @@ the join then reuses, and a lost executor only costs recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +20,31 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+_scopes: list[list[DataFrame]] = []
+
+
 def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """``(df, small)``: the persisted frame, and whether it has at most ``max_rows`` rows."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _scopes:
+        _scopes[-1].append(kept)
     return kept, kept.count() <= max_rows
 
 
+@contextmanager
+def released() -> Iterator[None]:
+    """Unpersist, on leaving, every frame :func:`sized` persisted inside the block.
+
+    Long-running jobs (one plan per micro-batch) use it so that cached
+    per-batch frames do not pile up for the life of the stream.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for df in _scopes.pop():
+            df.unpersist()
+
+
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df

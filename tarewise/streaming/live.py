@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarewise.operators.settings import scale_config
 from tarewise.plans.display import judge
+from tarewise.plans.sizing import released
 from tarewise.sources.schemas import SCALE_KEY, SCHEMAS
 from tarewise.streaming.stabilize import stabilize_stream
 
@@ -69,8 +70,9 @@ def display_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select(*KEY, "reading_id", "ts", "weight", F.col("weight").alias("w"))
-        rows = judge(reqs, tables, "dec19").select(*DISPLAY_STREAM_COLUMNS)
-        rows.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        with released():
+            rows = judge(reqs, tables, "dec19").select(*DISPLAY_STREAM_COLUMNS)
+            rows.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = steady.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
