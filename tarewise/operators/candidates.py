@@ -154,7 +154,7 @@ def pick_candidate_sized(t, candidates: DataFrame | None = None) -> tuple[DataFr
     being joined to every candidate. The ticket lookup yields at most one row
     per pair, so the result has exactly the counted number of rows.
     """
-    from tarewise.plans.sizing import maybe_broadcast, sized
+    from tarewise.plans.sizing import kept, maybe_broadcast, sized
 
     c = candidates if candidates is not None else weighing_candidates(t)
     cols = [x for x in c.columns if x not in ("company_id", "branch_id")]
@@ -168,7 +168,8 @@ def pick_candidate_sized(t, candidates: DataFrame | None = None) -> tuple[DataFr
     picked = first.join(best, ["job_id", "vehicle_id"], "left").select(
         *first.columns, F.col("o.weighing_id").alias("weighing_id"), F.col("o.open_tare").alias("open_tare")
     )
-    return picked, small
+    # Several lookups read the picked rows; keep them instead of repeating the ticket scan.
+    return kept(picked), small
 
 
 def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:

@@ -23,12 +23,18 @@ MAX_BROADCAST_ROWS = 200_000
 _scopes: list[list[DataFrame]] = []
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` persisted for reuse by several joins (released with :func:`released`)."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _scopes:
+        _scopes[-1].append(out)
+    return out
+
+
 def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """``(df, small)``: the persisted frame, and whether it has at most ``max_rows`` rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _scopes:
-        _scopes[-1].append(kept)
-    return kept, kept.count() <= max_rows
+    out = kept(df)
+    return out, out.count() <= max_rows
 
 
 @contextmanager
