@@ -285,12 +285,16 @@ def stabilize_sequence(
     Readings are taken in ascending (ts, reading_id) order, re-delivered
     copies once. ``config`` is the one-row scale configuration (band and
     starting anchor). Returns one row per distinct reading with
-    ``raw_weight``, ``weight`` and ``anchor_changed``.
+    ``raw_weight``, ``weight`` and ``anchor_changed``. ``partitions`` sets the
+    number of chunks; by default it is the larger of the shuffle partition
+    count and the number of input splits.
     """
     spark: SparkSession = readings.sparkSession
     keys = list(keys)
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least one chunk per input split (sized by spark.sql.files.maxPartitionBytes),
+    # so a chunk stays about one split's worth of readings however large the table.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), readings.rdd.getNumPartitions())
     order = [*keys, "ts", "reading_id"]
     carry = [c for c in readings.columns if c != "weight"]
     cfg = config.select(F.col("band").alias("_band"), F.col("anchor").alias("_anchor0"))
