@@ -17,9 +17,10 @@ from tarewise.sources.schemas import SCALE_KEY
 
 KEY = list(SCALE_KEY)
 
-# Reading ids per bucket in the late-arrival scan: bounds the rows any one
-# window partition sees, however many readings one scale has.
-LATE_BUCKET_IDS = 1 << 16
+# Reading ids per bucket in the late-arrival scan. A bucket bounds the rows of
+# the inner running window; the outer one sees (ids / bucket) rows per scale.
+# 2**19 keeps both under about 700k rows up to some 4e11 readings.
+LATE_BUCKET_IDS = 1 << 19
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
