@@ -5,7 +5,8 @@ misspelling never seen before shares most of them with the word it hides. A
 passage of 32 words is the mean of its words, and a linear softmax turns that mean into a
 probability. A document is as toxic as its worst passage, so a few bad words
 count alike in short and long texts. Vectors and softmax are trained together,
-each document by the passage that is its worst so far.
+first on passages drawn from each document, then on the one that is its worst so
+far.
 
 The model is fitted on a sample of labelled documents of bounded size per class,
 on the driver; scoring reads every text whole. Null and empty texts get the score
@@ -31,12 +32,14 @@ NGRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 4
 MIN_DOCS = 5
-MAX_TOXIC = 2000
-MAX_CLEAN = 4000
+MAX_TOXIC = 1500
+MAX_CLEAN = 3000
+FIRST_PASSAGES = 3
 ROUNDS = 8
 STEPS = 10
 _MARKS = ".,;:!?|\"()"
 _CACHED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 50_000
 
 
 class ToxicityModel(NamedTuple):
@@ -61,7 +64,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         owners.append(of_code[: len(found)][inside])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    buckets = (np.concatenate(hashes) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    buckets = (np.concatenate(hashes) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
     return buckets[order], np.searchsorted(owner[order], np.arange(len(words)))
 
 
@@ -84,8 +87,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
         return ToxicityModel(np.zeros(size), 50.0 if toxic.any() else -50.0)
     known: dict[str, int] = {}
     docs = [np.array([known.setdefault(w, len(known)) for w in _words(t)], np.int64) for t in texts]
-    buckets, begins = subwords(list(known))
-    counts = np.diff(begins, append=len(buckets))
+    spelled = list(known)
+    # In parts, to bound the memory that sorting takes.
+    found = [subwords(spelled[at : at + _WORDS_AT_ONCE]) for at in range(0, len(spelled), _WORDS_AT_ONCE)] or [subwords([])]
+    buckets = np.concatenate([b for b, _ in found])
+    counts = np.concatenate([np.diff(at, append=len(b)) for b, at in found])
+    begins = np.cumsum(counts) - counts
     # N-grams that few documents hold tell nothing about others; their vectors stay zero.
     holders = np.zeros(size)
     for words in docs:
@@ -96,21 +103,23 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
     for i, words in enumerate(docs):
         padded = np.append(words, np.full(max(0, PASSAGE - len(words)), len(known)))
         starts = passages(len(words))
-        rows.append(padded[starts[:, None] + np.arange(PASSAGE)])
+        rows.append(padded[starts[:, None] + np.arange(PASSAGE)].astype(np.int32))
         owner.append(np.full(len(starts), i))
     rows, owner = np.concatenate(rows), np.concatenate(owner)
     n_passages = np.bincount(owner)
 
     vectors = np.zeros((size, DIMENSIONS), np.float32)
-    softmax = np.random.default_rng(seed).normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
+    rng = np.random.default_rng(seed)
+    softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     seen = [0.0, 0.0, np.zeros(vectors.shape, np.float32)]
     steepest = 0.0
     truth = np.eye(2)[toxic]
     balance = (len(toxic) / (2 * np.bincount(toxic)))[toxic]
 
-    def summed(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(at, values[:, k], n) for k in range(DIMENSIONS)], 1)
+    def summed(values: np.ndarray, rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+        """Sums of ``values[rows]`` by ``at``, one column after the other to save memory."""
+        return np.stack([np.bincount(at, values[rows, k], n) for k in range(DIMENSIONS)], 1)
 
     def train(chosen: np.ndarray, doc: np.ndarray, weight: np.ndarray, steps: int) -> None:
         """Gradient steps on these passages, each with its document's label."""
@@ -120,15 +129,15 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
         passage = np.nonzero(real)[0]
         spans = counts[used]
         parts = _spans(buckets, begins, counts, used)
-        part_word, part_begins = np.repeat(np.arange(len(used)), spans), np.cumsum(spans) - spans
+        part_word, part_begins = np.repeat(np.arange(len(used), dtype=np.int32), spans), np.cumsum(spans) - spans
         for _ in range(steps):
             words = np.add.reduceat(vectors[parts], part_begins) / spans[:, None]
-            means = summed(words[at], passage, len(chosen)) / PASSAGE
+            means = summed(words, at, passage, len(chosen)) / PASSAGE
             logits = means @ softmax + bias
             chance = np.exp(logits - logits.max(1, keepdims=True))
             error = (chance / chance.sum(1, keepdims=True) - truth[doc]) * (weight * balance[doc])[:, None] / len(docs)
-            to_words = summed((error @ softmax.T / PASSAGE)[passage], at, len(used)) / spans[:, None]
-            to_vectors = (summed(to_words[part_word], parts, size) * common).astype(np.float32)
+            to_words = summed(error @ softmax.T / PASSAGE, passage, at, len(used)) / spans[:, None]
+            to_vectors = (summed(to_words, part_word, parts, size) * common).astype(np.float32)
             for i, (values, gradient) in enumerate(((softmax, means.T @ error), (bias, error.sum(0)))):
                 seen[i] += float(np.square(gradient).mean())
                 values -= (0.1 * gradient / np.sqrt(seen[i] + 1e-12)).astype(np.float32)
@@ -137,11 +146,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
             vectors -= to_vectors / (np.sqrt(seen[2]) + 0.1 * steepest + 1e-12)
 
     if len(known):
-        train(rows, owner, 1 / n_passages[owner], steps)
         last = np.cumsum(n_passages) - 1
+        drawn = (last - (rng.random((FIRST_PASSAGES, len(docs))) * n_passages).astype(np.int64)).ravel()
+        train(rows[drawn], owner[drawn], np.full(len(drawn), 1 / FIRST_PASSAGES), 2 * steps)
         for _ in range(rounds):
-            weights = vectors @ (softmax[:, 1] - softmax[:, 0])
-            of_word = np.append(np.add.reduceat(weights[buckets], begins) / counts, 0)
+            weights = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
+            of_word = np.append(np.add.reduceat(weights[buckets], begins) / counts, 0).astype(np.float32)
             worst = np.lexsort((of_word[rows].sum(1), owner))[last]
             train(rows[worst], np.arange(len(docs)), np.ones(len(docs)), steps)
     return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]) / PASSAGE, float(bias[1] - bias[0]))
@@ -150,7 +160,9 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
 def _spans(buckets: np.ndarray, begins: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The buckets of these words, one word after the other."""
     spans = counts[words]
-    return buckets[np.repeat(begins[words] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())]
+    places = np.arange(spans.sum())
+    places += np.repeat(begins[words] - np.cumsum(spans) + spans, spans)
+    return buckets[places]
 
 
 class Scorer:
