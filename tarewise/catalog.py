@@ -238,6 +238,12 @@ def scale_display(spark: SparkSession, data_dir: str) -> DataFrame:
     return _disp.scale_display(_t(spark, data_dir))
 
 
+def scale_display_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen row for every row of the requests table, scales without readings included."""
+    t = _t(spark, data_dir)
+    return _disp.scale_display(t, t.requests)
+
+
 # Columns the earlier revisions' screens show.
 _NOV19_COLUMNS = [
     *SCALE_KEY, "outcome", "weighing_id", "auth_code", "capture_code", "direction_code", "job_id", "vehicle_id",
@@ -303,6 +309,14 @@ def list_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_search_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second page, of three rows, of a job's assignments with one of the letters a to h before a hyphen."""
+    d = LISTING_DEFAULTS
+    return _list.list_assignments(
+        _t(spark, data_dir), d["company_id"], d["branch_id"], d["job_id"], d["offset_minutes"], d["status"], "[abcdefgh]-", 2, 3
+    )
+
+
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of one listing at once, each row tagged with its page number."""
     d = LISTING_DEFAULTS
@@ -396,6 +410,18 @@ def ticket_tare_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hist.ticket_tare_check(t.weighings, t.vehicles, _set.scale_config(t.settings))
 
 
+def vehicle_tare_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vehicle weighs empty by its tickets, and whether its registered tare must be renewed."""
+    t = _t(spark, data_dir)
+    return _hist.vehicle_tare_review(t.weighings, t.vehicles, _set.scale_config(t.settings))
+
+
+def job_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight each job's tickets account for against the re-weighed weight stored with the job."""
+    t = _t(spark, data_dir)
+    return _hist.job_reconciliation(t.weighings, t.jobs)
+
+
 def lot_close_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open jobs whose current lot has reached its lot size, with the excess weight."""
     t = _t(spark, data_dir)

@@ -52,7 +52,7 @@ def _on_scale(assignments: DataFrame) -> DataFrame:
 def _dims(t) -> dict[str, DataFrame]:
     cards = t.cards.select("company_id", "branch_id", "card_id", "card_code", "card_status")
     jobs = t.jobs.where(F.col("job_status").isin(*OPEN_JOB_STATUSES)).select(
-        "job_id", "product_id", "quality_id", "job_status", "pile", "done_weight"
+        "job_id", "product_id", "quality_id", "job_status", "pile", "done_weight", "batch_size", "batch_tolerance"
     )
     tare_min, gross_min = tare_envelope_columns("dec19")
     vehicles = t.vehicles.where(F.col("deleted") == F.lit(False)).select(
@@ -144,37 +144,26 @@ def candidate_count(t) -> DataFrame:
     )
 
 
-def pick_candidate_sized(t, candidates: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """The one candidate per branch, and whether that frame is small enough to broadcast.
+def first_candidate(candidates: DataFrame) -> DataFrame:
+    """The candidate with the lowest assignment id of each branch, by a partial aggregate."""
+    cols = [x for x in candidates.columns if x not in ("company_id", "branch_id")]
+    lowest = candidates.groupBy("company_id", "branch_id").agg(F.min(F.struct(*cols)).alias("p"))
+    return lowest.select("company_id", "branch_id", "p.*")
 
-    The lowest assignment per branch is found first with a partial aggregate
-    (one row per branch comes out); that frame is persisted and its size
-    checked. Only its few (job, vehicle) pairs are then looked up among the
-    open tickets, so the ticket table is filtered by a semi-join instead of
-    being joined to every candidate. The ticket lookup yields at most one row
-    per pair, so the result has exactly the counted number of rows.
-    """
-    from tarewise.plans.sizing import kept, maybe_broadcast, sized
 
-    c = candidates if candidates is not None else weighing_candidates(t)
-    cols = [x for x in c.columns if x not in ("company_id", "branch_id")]
-    first = c.groupBy("company_id", "branch_id").agg(F.min(F.struct(*cols)).alias("p")).select(
-        "company_id", "branch_id", "p.*"
-    )
-    first, small = sized(first)
-    pairs = maybe_broadcast(first.select("job_id", "vehicle_id"), small)
-    tickets = open_tickets(t.weighings).join(pairs, ["job_id", "vehicle_id"], "left_semi")
+def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
+    """The one candidate per branch: lowest assignment id, then its highest open ticket.
+
+    Only the (job, vehicle) pairs of the first candidates are looked up among
+    the open tickets, so the ticket table is filtered by a semi-join instead of
+    being joined to every candidate.
+    """
+    first = first_candidate(candidates if candidates is not None else weighing_candidates(t))
+    tickets = open_tickets(t.weighings).join(first.select("job_id", "vehicle_id"), ["job_id", "vehicle_id"], "left_semi")
     best = tickets.groupBy("job_id", "vehicle_id").agg(F.max(F.struct("weighing_id", "open_tare")).alias("o"))
-    picked = first.join(best, ["job_id", "vehicle_id"], "left").select(
+    return first.join(best, ["job_id", "vehicle_id"], "left").select(
         *first.columns, F.col("o.weighing_id").alias("weighing_id"), F.col("o.open_tare").alias("open_tare")
     )
-    # Several lookups read the picked rows; keep them instead of repeating the ticket scan.
-    return kept(picked), small
-
-
-def pick_candidate(t, candidates: DataFrame | None = None) -> DataFrame:
-    """The one candidate per branch: lowest assignment id, then its highest open ticket."""
-    return pick_candidate_sized(t, candidates)[0]
 
 
 def candidate_drop_reasons(t) -> DataFrame:
@@ -188,7 +177,7 @@ def candidate_drop_reasons(t) -> DataFrame:
         "assignment_id", "company_id", "branch_id", "job_id", "vehicle_id", "card_id", "deleted"
     )
     d = _dims(t)
-    cards = d["cards"].select("company_id", "branch_id", "card_id", F.lit(True).alias("has_card")).distinct()
+    cards = d["cards"].select("company_id", "branch_id", "card_id", F.lit(True).alias("has_card"))
     jobs = d["jobs"].select("job_id", "product_id", "quality_id", F.lit(True).alias("has_job"))
     products = d["products"].select("product_id", F.lit(True).alias("has_product"))
     qualities = d["qualities"].select("quality_id", F.lit(True).alias("has_quality"))

@@ -20,17 +20,13 @@ def live_tickets(weighings: DataFrame) -> DataFrame:
     return weighings.where(F.col("deleted") == F.lit(False))
 
 
-def weighing_history(weighings: DataFrame, keys_of: DataFrame, keys: list[str], broadcast_keys: bool = False) -> DataFrame:
+def weighing_history(weighings: DataFrame, keys_of: DataFrame, keys: list[str]) -> DataFrame:
     """Live tickets, open or closed, whose ``keys`` occur in ``keys_of``.
 
     A semi-join: each ticket is kept once however many rows of ``keys_of``
-    share its key, so nothing fans out. Broadcast the keys only when their
-    size has been checked.
+    share its key, so nothing fans out.
     """
-    k = keys_of.select(*keys)
-    if broadcast_keys:
-        k = F.broadcast(k)
-    return live_tickets(weighings).join(k, keys, "left_semi")
+    return live_tickets(weighings).join(keys_of.select(*keys), keys, "left_semi")
 
 
 def previous_tare(weighings: DataFrame, rules: str = "dec19") -> DataFrame:
@@ -133,10 +129,10 @@ def ticket_tare_check(weighings: DataFrame, vehicles: DataFrame, config: DataFra
     """Closed live tickets that the current screen rules would not have accepted.
 
     Each ticket is judged against its vehicle's registered envelope (company,
-    vehicle): the tare must lie above the floor (``tare_min``, or the
-    configured minimum tare when that is higher) and at most ``gross_min``;
-    the gross must lie above ``gross_min``. A ticket is reported when either
-    check is not true (a NULL weight fails). Tickets of unknown vehicles are
+    vehicle): a tare is out of range at or below the floor (``tare_min``, or the
+    configured minimum tare when that is higher) and above ``gross_min``; a NULL
+    tare is neither, so it passes, as on the screen. The gross must lie above
+    ``gross_min``, which a NULL does not. Tickets of unknown vehicles are
     not judged. ``config`` is the one-row scale configuration.
     """
     closed = live_tickets(weighings).where(F.col("weighing_status") >= 2).select(
@@ -149,9 +145,65 @@ def ticket_tare_check(weighings: DataFrame, vehicles: DataFrame, config: DataFra
     )
     floor = F.when(F.col("tare_min") > F.col("_min_tare"), F.col("tare_min")).otherwise(F.col("_min_tare"))
     tare, gross = F.col("tare_weight"), F.col("gross_weight")
-    tare_ok = F.coalesce((tare > floor) & (tare <= F.col("gross_min")), F.lit(False))
+    tare_ok = ~F.coalesce((tare <= floor) | (tare > F.col("gross_min")), F.lit(False))
     gross_ok = F.coalesce(gross > F.col("gross_min"), F.lit(False))
     return j.select(
         "weighing_id", "company_id", "job_id", "vehicle_id", "tare_weight", "gross_weight", "tare_min", "gross_min",
         tare_ok.alias("tare_ok"), gross_ok.alias("gross_ok"),
     ).where(~F.col("tare_ok") | ~F.col("gross_ok"))
+
+
+def vehicle_tare_review(weighings: DataFrame, vehicles: DataFrame, config: DataFrame) -> DataFrame:
+    """What each undeleted vehicle weighs empty by its closed tickets, and whether its registered tare must be renewed.
+
+    The measured tare is the lower median of its positive tares, from counts per
+    distinct tare, so a busy vehicle is reduced before the shuffle. It must be
+    renewed when the current rules would find that weight out of range.
+    ``config`` is the one-row scale configuration.
+    """
+    tares = live_tickets(weighings).where((F.col("weighing_status") >= 2) & (F.col("tare_weight") > 0))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY tare_weight)").cast("bigint")
+    measured = tares.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("tickets"), median.alias("measured_tare"))
+    tare_min, gross_min = tare_envelope_columns("dec19")
+    zero = F.lit(0).cast("bigint")
+    known = vehicles.where(F.col("deleted") == F.lit(False)).select(
+        "vehicle_id", "company_id", (F.coalesce("truck_tare", zero) + F.coalesce("trailer_tare", zero)).alias("registered_tare"),
+        tare_min.alias("tare_min"), gross_min.alias("gross_min"),
+    )
+    j = known.join(measured, "vehicle_id").crossJoin(F.broadcast(config.select("min_tare")))
+    floor = F.when(F.col("tare_min") > F.col("min_tare"), F.col("tare_min")).otherwise(F.col("min_tare"))
+    out_of_range = (F.col("measured_tare") <= floor) | (F.col("measured_tare") > F.col("gross_min"))
+    return j.select(
+        "vehicle_id", "company_id", "tickets", "registered_tare", "measured_tare",
+        (F.col("measured_tare") - F.col("registered_tare")).alias("deviation"),
+        F.coalesce(out_of_range, F.lit(False)).alias("renew"),
+    )
+
+
+def job_reconciliation(weighings: DataFrame, jobs: DataFrame) -> DataFrame:
+    """For every job, the net weight of its closed tickets against the re-weighed weight stored with it.
+
+    Tickets of no known job are summed in one more row with a NULL job id, if
+    there are any open or closed ones.
+    """
+    closed, open_ = F.col("weighing_status") >= 2, F.col("weighing_status") < 2
+    per_job = live_tickets(weighings).groupBy("job_id").agg(
+        F.count_if(closed).alias("tickets"),
+        F.count_if(open_).alias("open_tickets"),
+        F.count_if(closed & F.col("net_weight").isNull()).alias("missing_net"),
+        F.sum(F.when(closed, F.col("net_weight"))).alias("ticket_weight"),
+    )
+    sums = ["tickets", "open_tickets", "missing_net", "ticket_weight"]
+    known = jobs.select("job_id", "job_status", "ordered_weight", "done_weight")
+    of_jobs = known.join(per_job, "job_id", "left")
+    # Aggregates already, at most one row for each unknown job.
+    others = per_job.join(known.select("job_id"), "job_id", "left_anti").agg(*[F.sum(c).alias(c) for c in sums])
+    others = others.where("tickets + open_tickets > 0").select(
+        *[F.lit(None).cast("bigint").alias(c) for c in known.columns], *sums
+    )
+    both = of_jobs.select(*known.columns, *sums).unionByName(others).fillna(0, sums)
+    return both.select(
+        "*",
+        (F.col("ticket_weight") - F.col("done_weight")).alias("difference"),
+        (F.col("ordered_weight") - F.col("ticket_weight")).alias("remaining"),
+    )

@@ -62,17 +62,18 @@ def late_readings(readings: DataFrame, bucket_ids: int = LATE_BUCKET_IDS) -> Dat
     a running maximum inside each (scale, bucket), whose window never holds
     more than ``bucket_ids`` rows.
     """
-    d = dedup_readings(readings).select(*KEY, "reading_id", "ts").withColumn(
+    d = readings.select(*KEY, "reading_id", "ts").withColumn(
         "_bucket", F.floor(F.col("reading_id") / F.lit(bucket_ids)).cast("bigint")
     )
     per_bucket = d.groupBy(*KEY, "_bucket").agg(F.max("ts").alias("_bmax"))
     before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*KEY, "_bucket", F.max("_bmax").over(before).alias("_prior"))
-    inside = Window.partitionBy(*KEY, "_bucket").orderBy("reading_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*KEY, "_bucket").orderBy("reading_id").rangeBetween(Window.unboundedPreceding, -1)
     local = d.withColumn("_local", F.max("ts").over(inside))
     j = local.join(prior, [*KEY, "_bucket"], "inner")
     seen = F.greatest(F.col("_local"), F.col("_prior"))
-    late = j.withColumn("seen_ts", seen).where(F.col("ts") < F.col("seen_ts"))
+    # A copy carries its reading's own time, which never makes it late, so copies can go last.
+    late = j.withColumn("seen_ts", seen).where(F.col("ts") < F.col("seen_ts")).dropDuplicates(["reading_id"])
     lateness = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("seen_ts"))
     return late.select("reading_id", *KEY, "ts", "seen_ts", lateness.alias("lateness_us"))
 

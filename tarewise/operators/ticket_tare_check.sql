@@ -12,8 +12,8 @@ judged AS (
 ),
 checked AS (
   SELECT *,
-    coalesce(tare_weight > (CASE WHEN tare_min > min_tare THEN tare_min ELSE min_tare END) AND tare_weight <= gross_min,
-             false) AS tare_ok,
+    NOT coalesce(tare_weight <= (CASE WHEN tare_min > min_tare THEN tare_min ELSE min_tare END)
+                 OR tare_weight > gross_min, false) AS tare_ok,
     coalesce(gross_weight > gross_min, false) AS gross_ok
   FROM judged
 )

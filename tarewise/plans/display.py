@@ -11,9 +11,10 @@ The branch's candidate decides the outcome:
 Plan shape. Everything that depends only on the candidate (previous tare,
 current lot, job progress) is computed on the picked candidates - at most
 one row per branch - after semi-joining the ticket table down to them.
-That small frame is broadcast to the requests, so requests (every scale, or
-every reading ever taken) stream through one map-side join and a projection
-of column expressions; nothing per request leaves the JVM.
+Requests (every scale, or every reading ever taken) meet that small frame in one
+join, which adaptive execution turns into a broadcast by the frame's measured
+size, and a projection of column expressions; nothing per request leaves the
+JVM. Nothing is kept between calls, so every call sees the tables as they are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarewise.operators.candidates import pick_candidate_sized, weighing_candidates
+from tarewise.operators.candidates import first_candidate, pick_candidate, weighing_candidates
 from tarewise.operators.deadband import stabilize_weight
 from tarewise.operators.history import current_lot, lot_totals, previous_tare, weighing_history
 from tarewise.operators.readings import scale_snapshot
@@ -47,7 +48,6 @@ from tarewise.operators.settings import (
     setting_value,
     with_code_label,
 )
-from tarewise.plans.sizing import maybe_broadcast
 from tarewise.sources.schemas import SCALE_KEY
 
 KEY = list(SCALE_KEY)
@@ -126,39 +126,40 @@ def _zero() -> Column:
 
 
 def candidate_context(
-    t, rules: str = "dec19", accumulate: Callable[[Column, Column], Column] | None = None
-) -> tuple[DataFrame, bool]:
+    t, rules: str = "dec19", accumulate: Callable[[Column, Column], Column] | None = None, company_id: int | None = None
+) -> DataFrame:
     """The picked candidate of each branch with everything the screen needs about it.
 
-    At most one row per (company, branch). Returns the frame and whether its
-    counted size allows broadcasting it; every lookup below adds columns to
-    the picked rows without adding rows, so that count holds for the result.
+    At most one row per (company, branch): every lookup adds columns to the
+    picked rows without adding rows. With ``company_id``, only that company's
+    ticket history is read.
     """
     _check_rules(rules)
-    cands = weighing_candidates(t, extra=("truck_tare", "trailer_tare", "tare_tolerance", "done_weight"))
-    picked, small = pick_candidate_sized(t, cands)
+    # The current rules take the batch columns from the job's progress.
+    batch = ("batch_size", "batch_tolerance") if rules == "nov17" else ()
+    picked = pick_candidate(t, weighing_candidates(t, extra=("truck_tare", "trailer_tare", "tare_tolerance", "done_weight", *batch)))
+    history = t.weighings if company_id is None else t.weighings.where(F.col("company_id") == company_id)
     ticket_keys = ["company_id", "job_id", "vehicle_id"]
     # The semi-joins reduce the ticket table to the picked candidates' tickets before any grouping.
-    tickets = weighing_history(t.weighings, picked, ticket_keys, small)
+    tickets = weighing_history(history, picked, ticket_keys)
     prev = previous_tare(tickets, rules)
     ctx = picked.join(prev.select(*ticket_keys, "prev_tare", *([] if rules == "nov17" else ["has_history"])), ticket_keys, "left")
     ctx = ctx.withColumn("prev_tare", F.coalesce("prev_tare", _zero()))
     if rules != "nov17":
         ctx = ctx.withColumn("has_history", F.coalesce("has_history", F.lit(False)))
-        job_tickets = weighing_history(t.weighings, picked, ["company_id", "job_id"], small)
+        job_tickets = weighing_history(history, picked, ["company_id", "job_id"])
         lots = current_lot(lot_totals(job_tickets))
         ctx = ctx.join(lots, ["company_id", "job_id"], "left").withColumn(
             "advance", F.coalesce("advance", _zero())
         ).withColumn("lot_to_close", F.coalesce("lot_to_close", F.lit(1).cast("bigint")))
-    progress = job_progress(t.jobs.join(maybe_broadcast(picked.select("job_id"), small), "job_id", "left_semi"), rules)
-    ctx = ctx.join(progress, "job_id", "left")
+    ctx = ctx.join(job_progress(t.jobs, rules), "job_id", "left")
     if rules == "nov17":
         tare_min, gross_min = tare_envelope_columns("nov17")
         ctx = ctx.withColumn("tare_min", tare_min).withColumn("gross_min", gross_min)
     else:
         acc, rem = batch_progress_columns(accumulate)
         ctx = ctx.withColumn("batch_accumulated", acc).withColumn("batch_remaining", rem)
-    return ctx, small
+    return ctx
 
 
 def _settings_row(t, rules: str) -> DataFrame:
@@ -204,7 +205,7 @@ def fill_placeholders(j: DataFrame, extra: list[str]) -> DataFrame:
     for c in TEXT_COLUMNS:
         cols.append(F.when(active, F.col(c)).otherwise(F.lit("-")).alias(c))
     for c in NUMBER_COLUMNS:
-        value = F.col(c) if c in j.columns else _zero()
+        value = F.col(c)
         if c in ("tare_min", "gross_min"):
             value = F.coalesce(value, _zero())
         cols.append(F.when(active, value).otherwise(_zero()).alias(c))
@@ -218,6 +219,7 @@ def judge(
     rules: str = "dec19",
     accumulate: Callable[[Column, Column], Column] | None = None,
     labels: bool = True,
+    company_id: int | None = None,
 ) -> DataFrame:
     """Display rows for requests that already carry the weight to judge as ``w``.
 
@@ -227,10 +229,9 @@ def judge(
     exactly once. Returns the request columns plus ``DISPLAY_COLUMNS``.
     """
     _check_rules(rules)
-    ctx, small = candidate_context(t, rules, accumulate)
+    ctx = candidate_context(t, rules, accumulate, company_id)
     extra = [c for c in requests.columns if c not in KEY and c != "w"]
-    # ctx has at most one row per branch (size checked); the settings row is exactly one row.
-    j = requests.join(maybe_broadcast(ctx, small), ["company_id", "branch_id"], "left").crossJoin(
+    j = requests.join(ctx, ["company_id", "branch_id"], "left").crossJoin(
         F.broadcast(_settings_row(t, rules))
     )
     outcome, auth = authorize_columns()
@@ -255,11 +256,11 @@ def judge(
 
 
 def requests_for(t, requests: DataFrame | None = None) -> DataFrame:
-    """Each requested scale with its current reading; by default every scale that has readings."""
+    """Each request, with its other columns, and its scale's current reading; by default every scale that has readings."""
     snap = scale_snapshot(t.readings, carry=("weight",))
     if requests is None:
         return snap
-    return requests.select(*KEY).join(snap, KEY, "left")
+    return requests.join(snap.select(*KEY, "weight"), KEY, "left")
 
 
 def scale_display(
@@ -268,27 +269,31 @@ def scale_display(
     rules: str = "dec19",
     accumulate: Callable[[Column, Column], Column] | None = None,
     labels: bool = True,
+    company_id: int | None = None,
 ) -> DataFrame:
     """The screen row of every requested scale (default: every scale) under ``rules``.
 
     The current rules steady the current reading with the deadband against
     the stored anchor first; the earlier revisions judge the raw reading.
+    Columns of ``requests`` beside the scale key are passed through.
+    ``company_id`` may name the one company that all requests are for.
     Pure: no settings are written (see the sinks for that).
     """
     _check_rules(rules)
     reqs = requests_for(t, requests)
     if rules == "dec19":
         reqs = stabilize_weight(reqs, scale_config(t.settings))
-    reqs = reqs.select(*KEY, F.col("weight").alias("w"))
-    return judge(reqs, t, rules, accumulate, labels)
+    passed = [] if requests is None else [c for c in requests.columns if c not in KEY]
+    reqs = reqs.select(*KEY, *passed, F.col("weight").alias("w"))
+    return judge(reqs, t, rules, accumulate, labels, company_id)
 
 
 def authorize(t) -> DataFrame:
     """Outcome (active, denied, idle) and authorization code of every scale."""
-    ctx, small = candidate_context(t)
-    reqs = scale_snapshot(t.readings, carry=()).select(*KEY)
+    first = first_candidate(weighing_candidates(t).select("company_id", "branch_id", "assignment_id", "card_status", "job_status"))
+    reqs = t.readings.select(*KEY).distinct()
     state = F.broadcast(display_state(t.settings).select(F.col("auth_code").alias("state_auth")))
-    j = reqs.join(maybe_broadcast(ctx, small), ["company_id", "branch_id"], "left").crossJoin(state)
+    j = reqs.join(first, ["company_id", "branch_id"], "left").crossJoin(state)
     outcome, auth = authorize_columns()
     return j.select(*KEY, outcome.alias("outcome"), auth.alias("auth_code"))
 
@@ -315,7 +320,7 @@ def display_one_scale(t, company_id: int, branch_id: int, scale_id: int, rules:
         "assignments", t.assignments.where(key)
     )
     request = spark.createDataFrame([(company_id, branch_id, scale_id)], "company_id bigint, branch_id bigint, scale_id bigint")
-    return scale_display(scoped, request, rules)
+    return scale_display(scoped, request, rules, company_id=company_id)
 
 
 def display_replay(t, accumulate: Callable[[Column, Column], Column] | None = None) -> DataFrame:
@@ -334,15 +339,26 @@ def display_replay(t, accumulate: Callable[[Column, Column], Column] | None = No
 
 
 def revision_drift(t) -> DataFrame:
-    """Per scale: outcome and the capture code under each of the three rule revisions."""
-    codes = {}
-    for rules in RULES:
-        d = scale_display(t, rules=rules, labels=False)
-        codes[rules] = d.select(*KEY, "outcome", F.col("capture_code").alias(f"capture_{rules}"))
-    j = codes["dec19"].join(codes["nov19"].drop("outcome"), KEY).join(codes["nov17"].drop("outcome"), KEY)
-    a, b, c = F.col("capture_dec19"), F.col("capture_nov19"), F.col("capture_nov17")
-    differs = ~(a.eqNullSafe(b) & b.eqNullSafe(c))
-    return j.select(*KEY, "outcome", "capture_dec19", "capture_nov19", "capture_nov17", differs.alias("differs"))
+    """Per scale: outcome and the capture code under each of the three rule revisions.
+
+    The readings, candidates and tickets are read once; only the weight, the
+    envelope and the minimum tare differ between the revisions.
+    """
+    reqs = stabilize_weight(requests_for(t), scale_config(t.settings))
+    earlier_min = setting_value(t.settings, CONFIG_GROUP, MIN_TARE_ITEM).select(F.col("value").alias("earlier_min_tare"))
+    j = reqs.join(candidate_context(t), ["company_id", "branch_id"], "left")
+    j = j.crossJoin(F.broadcast(_settings_row(t, "dec19").crossJoin(earlier_min)))
+    outcome, _ = authorize_columns()
+    j = provisional_weights(j.withColumn("outcome", outcome).withColumn("w", F.col("weight")))
+    j = j.withColumn("code_dec19", capture_code("dec19"))
+    j = provisional_weights(j.withColumn("w", F.col("raw_weight")).withColumn("min_tare", F.col("earlier_min_tare")))
+    j = j.withColumn("code_nov19", capture_code("nov19"))
+    tare_min, gross_min = tare_envelope_columns("nov17")
+    j = j.withColumn("tare_min", tare_min).withColumn("gross_min", gross_min).withColumn("code_nov17", capture_code("nov17"))
+    a, b, c = (F.when(F.col("outcome") == ACTIVE, F.col(f"code_{r}")).otherwise(F.col("state_capture")) for r in ("dec19", "nov19", "nov17"))
+    j = j.select(*KEY, "outcome", a.alias("capture_dec19"), b.alias("capture_nov19"), c.alias("capture_nov17"))
+    same = F.col("capture_dec19").eqNullSafe(F.col("capture_nov19")) & F.col("capture_nov19").eqNullSafe(F.col("capture_nov17"))
+    return j.withColumn("differs", ~same)
 
 
 def scale_status_summary(display: DataFrame) -> DataFrame:

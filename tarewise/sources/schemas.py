@@ -109,6 +109,7 @@ SCHEMAS: dict[str, StructType] = {
         ("weight", "long"),
         ("read_flag", "bool"),
     ),
+    "requests": _schema(("request_id", "long"), ("company_id", "long"), ("branch_id", "long"), ("scale_id", "long")),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

@@ -7,6 +7,8 @@ the Parquet scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,16 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema over all files of a table; files that store a column with different types raise."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (Py4JJavaError, PySparkException) as e:
+        if "CANNOT_MERGE" in str(e):
+            raise SchemaMismatch(f"files of {path} store a column with different types") from e
+        raise
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = True) -> DataFrame:
     """Read one base table with its fixed schema.
 
@@ -47,7 +59,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool =
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
     if verify:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        check_schema(name, stored_schema(spark, path), declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -56,22 +68,6 @@ def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "readings")
 
 
-def stream_readings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings table as a stream source, with the declared schema.
-
-    New Parquet files dropped into the folder arrive as new micro-batches; a
-    bounded ``max_files_per_trigger`` keeps each micro-batch (and so each
-    scale's share of it) bounded in size.
-    """
-    declared = SCHEMAS["readings"]
-    path = table_path(data_dir, "readings")
-    check_schema("readings", spark.read.parquet(path).schema, declared)
-    reader = spark.readStream.schema(declared).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
 class Tables:
     """Lazy access to all base tables of one data folder: ``Tables(spark, d).weighings``."""
 
@@ -80,6 +76,7 @@ class Tables:
         self.data_dir = data_dir
         self._verify = verify
         self._cache: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -91,6 +88,13 @@ class Tables:
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy whose ``name`` table is replaced, e.g. settings after a write."""
         other = Tables(self.spark, self.data_dir, self._verify)
-        other._cache = dict(self._cache)
-        other._cache[name] = df
+        other._replaced = {**self._replaced, name: df}
+        other._cache = {**self._cache, **other._replaced}
+        return other
+
+    def reopened(self) -> "Tables":
+        """The same tables with their files listed anew; replaced tables stay replaced."""
+        other = Tables(self.spark, self.data_dir, self._verify)
+        other._replaced = self._replaced
+        other._cache = dict(self._replaced)
         return other

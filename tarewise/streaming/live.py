@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarewise.operators.settings import scale_config
 from tarewise.plans.display import judge
-from tarewise.plans.sizing import released
 from tarewise.sources.schemas import SCALE_KEY, SCHEMAS
 from tarewise.streaming.stabilize import stabilize_stream
 
@@ -63,16 +62,16 @@ def display_stream(
     """Start the live display: every kept reading, stabilized per scale, judged by the current rules.
 
     The deadband is applied once, in the stateful step; the judging step
-    reads the current tables at each micro-batch (assignments and tickets
-    change while the stream runs) and does not apply it again.
+    opens the tables anew at each micro-batch (assignments, tickets and
+    settings change while the stream runs) and does not apply it again. The
+    deadband's width is that of the settings when the stream starts.
     """
     steady = stabilize_stream(readings, scale_config(tables.settings))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select(*KEY, "reading_id", "ts", "weight", F.col("weight").alias("w"))
-        with released():
-            rows = judge(reqs, tables, "dec19").select(*DISPLAY_STREAM_COLUMNS)
-            rows.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        rows = judge(reqs, tables.reopened(), "dec19").select(*DISPLAY_STREAM_COLUMNS)
+        rows.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = steady.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
