@@ -62,10 +62,13 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         gaps = let(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(window), F.get(s, i + 1) - x)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    starts = F.sequence(F.lit(0), F.size(words) - window)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
-    repeated = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
-    return F.when(F.size(words) < window, 0).otherwise(repeated)
+    def counted(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - window)
+        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
+        repeated = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+        return F.when(F.size(words) < window, 0).otherwise(repeated)
+
+    return let(words, counted)
 
 
 BASE_RULES = (

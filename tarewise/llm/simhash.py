@@ -117,7 +117,8 @@ def tile_links(tiles: np.ndarray, bits: np.ndarray, own: np.ndarray, radius: int
             done += _PAIRS_AT_ONCE
         left = np.repeat(some, counts)
         right = np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first[some] + lows, counts)
-        near = np.bitwise_count(bits[left] ^ bits[right]) <= radius
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        near = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64)) <= radius
         if near.any():
             nodes, ends = np.unique(np.concatenate((a, b, left[near], right[near])), return_inverse=True)
             half = len(ends) // 2
