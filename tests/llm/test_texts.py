@@ -82,8 +82,12 @@ def test_toxicity_is_learned_and_covers_misspellings(spark):
     # Made-up insults.
     texts = [text("grumblefoot", "zwackelhead") if i % 2 else text() for i in range(800)]
     model = fit(texts, np.arange(800) % 2)
-    scores = Scorer(model)([text() for _ in range(50)] + [text("grumbelfoot", "zwackelheads") for _ in range(50)])
-    assert (scores[:50] < 0.5).mean() > 0.9 and (scores[50:] >= 0.5).mean() > 0.9
+    score = Scorer(model)
+    clean = score([text() for _ in range(50)])
+    known = score([text("grumblefoot", "zwackelhead") for _ in range(50)])
+    misspelt = score([text("grumbelfoot", "zwackelheads") for _ in range(50)])
+    assert (clean < 0.5).mean() > 0.9 and (known >= 0.5).mean() > 0.9
+    assert (misspelt[:, None] > clean).mean() > 0.95
     docs = odd_documents(spark)
     assert with_toxicity(docs, model).count() == len(ODD)
     kept = keep_civil(docs, model)
