@@ -85,6 +85,9 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = ROUNDS, steps:
     size = 1 << BUCKET_BITS
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(size), 50.0 if toxic.any() else -50.0)
+    # Clean texts without words teach the model that a short text is not toxic for want of words.
+    blank = len(texts) // 10 + 1
+    texts, toxic = [*texts, *[""] * blank], np.append(toxic, np.zeros(blank, np.int64))
     known: dict[str, int] = {}
     docs = [np.array([known.setdefault(w, len(known)) for w in _words(t)], np.int64) for t in texts]
     spelled = list(known)
