@@ -9,10 +9,9 @@ Over a whole history this is a sequential scan: each output depends on the
 last *accepted* reading, which no window frame can express. It is run in
 parallel anyway, exactly, and without giving a busy scale to one task:
 
-1. Readings are range-partitioned on (scale, ts, reading_id) into bounded
-   chunks, so even a scale holding a third of all rows is split over many
-   partitions; identical re-delivered copies end up next to each other and
-   are skipped. The partitioning is checkpointed so chunk ids are stable.
+1. Readings are cut into chunks by scale and time (a day of one scale). The
+   cut depends on the readings alone, so it is the same on every run and a
+   lost task can be repeated at any time.
 2. Each chunk is summarised as a function "incoming anchor -> outgoing
    anchor". Only the chunk's prefix can depend on the incoming anchor: the
    first out-of-band reading is a new running maximum or minimum, and once
@@ -20,29 +19,36 @@ parallel anyway, exactly, and without giving a busy scale to one task:
    So the summary is a short list of (reading, outgoing anchor if the scan
    first changes there) - at most ``2 * band + 3`` entries for integer
    weights, whatever the chunk size.
-3. The summaries (one row per partition) are chained in partition order to
-   give every chunk its incoming anchor.
+3. Summaries are folded over spans of chunks, the spans of a scale are chained
+   to find each one's incoming anchor, and then the chunks inside each span.
+   No task sees more than one scale's spans or one span's chunks at a time.
 4. Every chunk is replayed in parallel from its incoming anchor.
+
+Tasks hold one Arrow batch at a time. Inside it, each reading's next
+out-of-band reading is found for all readings at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StructField,
-    StructType,
-)
-
-from tarewise.session import shared_dir
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
+
 from tarewise.sources.schemas import SCALE_KEY
 
+DAY, HOUR = 86400, 3600
+CHUNKS_PER_SPAN = 256
+# Stands for a NULL weight: it lies outside every band.
+_MISSING = 1 << 61
+# Stands for a NULL band: nothing lies inside it.
+_NO_BAND = -1
+
+Records = list[tuple[int, int]]
+
 
 def effective_anchor(anchor: int | None) -> int:
     """A stored anchor as it reads back: NULL or negative is 0."""
@@ -72,211 +78,255 @@ def stabilize_weight(snapshot: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
-# --- chunked scan ----------------------------------------------------------------
-
-_RECORD = StructType([StructField("r", LongType()), StructField("out", LongType())])
-
-
-def _summary_schema(keys: Sequence[str]) -> StructType:
-    fields = [StructField("_chunk", LongType())]
-    fields += [StructField(f"_first_{k}", LongType()) for k in keys]
-    fields += [StructField(f"_last_{k}", LongType()) for k in keys]
-    fields += [
-        StructField("_single", BooleanType()),
-        StructField("_band", LongType()),
-        StructField("_anchor0", LongType()),
-        StructField("_records", ArrayType(_RECORD)),
-    ]
-    return StructType(fields)
-
-
-class _Summary:
-    """Streaming summary of one chunk segment: the incoming-anchor function."""
-
-    def __init__(self, band: int | None):
-        self.band = band
-        self.records: list[int | None] = []
-        self.runs: dict[int, list[int]] = {}
-        self.lo: int | None = None
-        self.hi: int | None = None
-        self.closed = False
-
-    def push(self, r: int | None) -> None:
-        b = self.band
-        if self.runs:
-            moved: dict[int, list[int]] = {}
-            for e, idx in self.runs.items():
-                e2 = e if in_band(r, e, b) else effective_anchor(r)
-                moved.setdefault(e2, []).extend(idx)
-            self.runs = moved
-        if self.closed:
-            return
-        is_record = r is None or b is None or self.lo is None or r < self.lo or r > self.hi
-        if not is_record:
-            return
-        self.records.append(r)
-        self.runs.setdefault(effective_anchor(r), []).append(len(self.records) - 1)
-        if r is None or b is None:
-            self.closed = True
-            return
-        self.lo = r if self.lo is None else min(self.lo, r)
-        self.hi = r if self.hi is None else max(self.hi, r)
-        if self.hi - self.lo > 2 * b:
-            self.closed = True
-
-    def result(self) -> list[dict]:
-        out: list[int | None] = [None] * len(self.records)
-        for e, idx in self.runs.items():
-            for i in idx:
-                out[i] = e
-        return [{"r": r, "out": o} for r, o in zip(self.records, out)]
-
-
-def apply_summary(records: list[dict], anchor: int, band: int | None) -> int:
-    """Outgoing anchor of a summarised segment for an incoming (effective) anchor."""
-    for rec in records:
-        if not in_band(rec["r"], anchor, band):
-            return rec["out"]
-    return anchor
-
-
-def _rows(batch: pa.RecordBatch, names: Sequence[str]) -> list[list]:
-    return [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
-
-
-def _summarise(keys: Sequence[str]):
-    schema = _summary_schema(keys)
+# --- one batch of readings ---------------------------------------------------------
+
+
+def _first_outside(weights: np.ndarray, anchors: np.ndarray, at: np.ndarray, ends: np.ndarray, band: int) -> np.ndarray:
+    """For each anchor, the first position from ``at`` on whose weight leaves its band, or ``ends`` if none before that does."""
+    longest = int((ends - at).max(initial=0))
+    highs, lows = [weights], [weights]
+    while 1 << len(highs) <= longest:
+        half = 1 << (len(highs) - 1)
+        highs.append(np.maximum(highs[-1][:-half], highs[-1][half:]))
+        lows.append(np.minimum(lows[-1][:-half], lows[-1][half:]))
+    at = at.copy()
+    for k in reversed(range(len(highs))):
+        fits = np.flatnonzero(at + (1 << k) <= ends)
+        start, anchor = at[fits], anchors[fits]
+        inside = (highs[k][start] <= anchor + band) & (lows[k][start] >= anchor - band)
+        at[fits[inside]] += 1 << k
+    return at
+
+
+class _Runs:
+    """The readings of one batch in runs of one chunk each, with the change that follows each reading's acceptance."""
+
+    def __init__(self, weights: np.ndarray, starts: np.ndarray, band: int):
+        self.weights, self.starts, self.band = weights, starts, band
+        self.sizes = np.diff(starts, append=len(weights))
+        self.ends = np.repeat(starts + self.sizes, self.sizes)
+        self.anchors = np.where(weights == _MISSING, 0, np.maximum(weights, 0))
+        self.next = _first_outside(weights, self.anchors, np.arange(len(weights)) + 1, self.ends, band)
+
+    def summaries(self) -> list[Records]:
+        """Each run's outgoing anchor by the reading at which the incoming one is first left."""
+        last = np.where(self.next == self.ends, np.arange(len(self.next)), self.next)
+        while not np.array_equal(further := last[last], last):
+            last = further
+        # Running extremes of each run, on ranks shifted apart from run to run.
+        values, rank = np.unique(self.weights, return_inverse=True)
+        shift = np.repeat(np.arange(len(self.starts)), self.sizes) * len(values)
+        high = np.roll(np.maximum.accumulate(rank + shift) - shift, 1)
+        low = np.roll(np.minimum.accumulate(rank - shift) + shift, 1)
+        first = np.zeros(len(rank), bool)
+        first[self.starts] = True
+        high[first] = low[first] = 0
+        record = first | (((rank > high) | (rank < low)) & (values[high] - values[low] <= 2 * self.band))
+        at = np.flatnonzero(record)
+        found = list(zip(self.weights[at].tolist(), self.anchors[last[at]].tolist(), strict=True))
+        cuts = [*np.searchsorted(at, self.starts).tolist(), len(at)]
+        return [found[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def replay(self, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """(steadied weights, whether each reading changed the anchor, the anchor after the last reading)."""
+        n, ends = len(self.weights), self.starts + self.sizes
+        begins = _first_outside(self.weights, incoming, self.starts, ends, self.band)
+        changed = np.zeros(n + 1, bool)
+        changed[begins[begins < ends]] = True
+        # Follow the changes from all beginnings at once, twice as far in each step.
+        jump = np.append(np.where(self.next == self.ends, n, self.next), n)
+        while (jump < n).any():
+            changed[jump[np.flatnonzero(changed)]] = True
+            jump = jump[jump]
+        changed = changed[:n]
+        latest = np.maximum.accumulate(np.where(changed, np.arange(n), -1))
+        own = latest >= np.repeat(self.starts, self.sizes)
+        held = np.where(own, self.anchors[latest], np.repeat(incoming, self.sizes))
+        return np.where(changed, self.weights, held), changed, int(held[-1])
+
+
+def _runs(batch: pa.RecordBatch) -> tuple[_Runs, bool]:
+    """The runs of a batch, and whether the first one goes on from the batch before."""
+    starts = np.flatnonzero(batch.column("_row").to_numpy() == 1)
+    continued = not len(starts) or starts[0] > 0
+    if continued:
+        starts = np.append(0, starts)
+    weights = batch.column("weight").fill_null(_MISSING).to_numpy()
+    return _Runs(weights, starts, batch.column("_band")[0].as_py()), continued
+
+
+# --- summaries ----------------------------------------------------------------------
+
+
+def outgoing(records: Records, anchor: int, band: int) -> int:
+    """The anchor after a summarised stretch of readings for the one before it."""
+    return next((out for reading, out in records if not anchor - band <= reading <= anchor + band), anchor)
+
+
+def joined(first: Records, second: Records, band: int) -> Records:
+    """The summary of two stretches in a row."""
+    found = [(reading, outgoing(second, out, band)) for reading, out in first]
+    low, high = min(r for r, _ in first), max(r for r, _ in first)
+    for reading, out in second:
+        if high - low > 2 * band:
+            break
+        if not low <= reading <= high:
+            found.append((reading, out))
+            low, high = min(low, reading), max(high, reading)
+    return found
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk; a partition holds whole chunks, each in order."""
+    held: pa.RecordBatch | None = None
+    records: Records = []
+
+    def rows(of: pa.RecordBatch, found: list[Records]) -> pa.RecordBatch:
+        listed = [[{"reading": r, "out": out} for r, out in one] for one in found]
+        kind = pa.list_(pa.struct([("reading", pa.int64()), ("out", pa.int64())]))
+        return pa.record_batch([*of.columns, pa.array(listed, kind)], names=[*of.schema.names, "_records"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs, continued = _runs(batch)
+        found = runs.summaries()
+        heads = batch.select(["_chunk", "_band", "_start"]).take(pa.array(runs.starts))
+        if held is not None and continued:
+            found[0] = joined(records, found[0], runs.band)
+        elif held is not None:
+            yield rows(held, [records])
+        if len(found) > 1:
+            yield rows(heads.slice(0, len(found) - 1), found[:-1])
+        held, records = heads.slice(len(found) - 1), found[-1]
+    if held is not None:
+        yield rows(held, [records])
+
+
+def _listed(batch: pa.RecordBatch) -> Iterator[tuple[dict, Records]]:
+    for row in batch.to_pylist():
+        yield row, [(r["reading"], r["out"]) for r in row["_records"]]
+
+
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One summary for each ``_group`` of summaries in order."""
+    held, records = None, []
+    for batch in batches:
+        done = []
+        for row, more in _listed(batch):
+            if held is not None and row["_group"] == held["_group"]:
+                records = joined(records, more, row["_band"])
+                continue
+            if held is not None:
+                done.append({**held, "_records": [{"reading": r, "out": out} for r, out in records]})
+            held, records = row, more
+        yield pa.RecordBatch.from_pylist(done, schema=batch.schema)
+    if held is not None:
+        held["_records"] = [{"reading": r, "out": out} for r, out in records]
+        yield pa.RecordBatch.from_pylist([held], schema=batch.schema)
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The incoming anchor of each summary of a ``_group``; the first one's is its ``_start``."""
+    group, anchor = None, 0
+    for batch in batches:
+        starts = []
+        for row, records in _listed(batch):
+            if row["_group"] != group:
+                group, anchor = row["_group"], row["_start"]
+            starts.append(anchor)
+            anchor = outgoing(records, anchor, row["_band"])
+        yield pa.record_batch([batch.column("_chunk"), pa.array(starts, pa.int64())], names=["_chunk", "_in"])
+
+
+def _in_groups(summaries: DataFrame, group: Column) -> DataFrame:
+    """Summaries with their ``_group``, each group whole in one partition and in order."""
+    grouped = summaries.select(group.alias("_group"), "_chunk", "_band", "_start", "_records")
+    return grouped.repartition("_group").sortWithinPartitions("_group", "_chunk")
+
+
+def _incoming(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(_chunk, _in): the incoming anchor of every chunk."""
+    chunk = summaries.schema["_chunk"]
+    starts = StructType([chunk, StructField("_in", LongType())])
+    of_chunk = [F.col(f"_chunk.{k}").alias(k) for k in keys]
+    in_span = F.struct(*of_chunk, F.floor(F.col("_chunk.time") / CHUNKS_PER_SPAN).alias("time"))
+    in_spans = _in_groups(summaries, in_span)
+    # A span is named by its time, as a chunk is.
+    spans = in_spans.mapInArrow(_fold, in_spans.schema).withColumn("_chunk", F.col("_group"))
+    span_starts = _in_groups(spans, F.struct(F.lit(0).alias("all"), *of_chunk)).mapInArrow(_chain, starts)
+    started = in_spans.drop("_start").join(span_starts.select(F.col("_chunk").alias("_group"), F.col("_in").alias("_start")), "_group")
+    return _in_groups(started, F.col("_group")).mapInArrow(_chain, starts)
+
+
+# --- whole histories ------------------------------------------------------------------
+
+
+def _replay(schema: pa.Schema):
+    """Steadied readings of each chunk from its incoming anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = band = anchor0 = None
-        first_key = last_key = None
-        segments = 0
-        summary = None
-        last_id = None
+        anchor = 0
         for batch in batches:
-            if batch.num_rows == 0:
+            if not batch.num_rows:
                 continue
-            cols = _rows(batch, ["_chunk", "_band", "_anchor0", "reading_id", "weight", *keys])
-            chunks, bands, anchors, ids, weights = cols[:5]
-            key_cols = cols[5:]
-            for i in range(batch.num_rows):
-                if chunk is None:
-                    chunk, band, anchor0 = chunks[i], bands[i], anchors[i]
-                key = tuple(k[i] for k in key_cols)
-                if key != last_key or summary is None:
-                    segments += 1
-                    if first_key is None:
-                        first_key = key
-                    last_key = key
-                    summary = _Summary(band)
-                    last_id = None
-                rid = ids[i]
-                if rid == last_id:
-                    continue
-                last_id = rid
-                summary.push(weights[i])
-        if chunk is None:
-            return
-        row = {"_chunk": chunk, "_single": segments == 1, "_band": band, "_anchor0": anchor0, "_records": summary.result()}
-        for k, a, z in zip(keys, first_key, last_key):
-            row[f"_first_{k}"] = a
-            row[f"_last_{k}"] = z
-        yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(schema))
-
-    return run, schema
-
-
-def _chain(keys: Sequence[str]):
-    """Fold the per-partition summaries, in partition order, into incoming anchors."""
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        out_chunk, out_anchor = [], []
-        prev_last = None
-        prev_records = None
-        prev_in_last = None
-        for r in pdf.to_dict("records"):
-            band = None if pd.isna(r["_band"]) else int(r["_band"])
-            start = effective_anchor(None if pd.isna(r["_anchor0"]) else int(r["_anchor0"]))
-            first = tuple(r[f"_first_{k}"] for k in keys)
-            last = tuple(r[f"_last_{k}"] for k in keys)
-            if prev_records is not None and prev_last == first:
-                incoming = apply_summary(prev_records, prev_in_last, band)
-            else:
-                incoming = start
-            out_chunk.append(int(r["_chunk"]))
-            out_anchor.append(incoming)
-            prev_in_last = incoming if r["_single"] else start
-            prev_records = [
-                {"r": None if rec["r"] is None or pd.isna(rec["r"]) else int(rec["r"]), "out": int(rec["out"])}
-                for rec in r["_records"]
-            ]
-            prev_last = last
-        return pd.DataFrame({"_chunk": out_chunk, "_in": out_anchor})
+            runs, continued = _runs(batch)
+            incoming = batch.column("_in").to_numpy()[runs.starts]
+            if continued:
+                incoming[0] = anchor
+            steady, changed, anchor = runs.replay(incoming)
+            made = {
+                "raw_weight": batch.column("weight"),
+                "weight": pa.array(steady, mask=steady == _MISSING),
+                "anchor_changed": pa.array(changed),
+            }
+            yield pa.record_batch([made[n] if n in made else batch.column(n) for n in schema.names], schema=schema)
 
     return run
 
 
-def _replay(keys: Sequence[str], out_schema: StructType, carry: Sequence[str]):
-    """Replay each chunk from its incoming anchor; a new key inside a chunk starts afresh."""
+def _time_of(ts: Column, seconds: int) -> Column:
+    """Number of the stretch of ``seconds`` that holds a time, free of time zones; a missing time comes first."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    second = days * DAY + F.hour(ts) * HOUR + F.minute(ts) * 60 + F.second(ts)
+    return F.coalesce(F.floor(second / seconds), F.lit(-(1 << 40)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow_schema = _arrow_schema(out_schema)
-        last_chunk = None
-        last_key = None
-        anchor = 0
-        last_id = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            cols = _rows(batch, ["_chunk", "_in", "_anchor0", "reading_id", "weight", "_band", *keys])
-            chunks, ins, anchors, ids, weights, bands = cols[:6]
-            key_cols = cols[6:]
-            carried = _rows(batch, carry)
-            out = {n: [] for n in carry}
-            out_raw, out_w, out_changed = [], [], []
-            for i in range(batch.num_rows):
-                key = tuple(k[i] for k in key_cols)
-                if chunks[i] != last_chunk:
-                    # The chained incoming anchor already continues a key split over chunks.
-                    anchor = ins[i] if ins[i] is not None else effective_anchor(anchors[i])
-                    last_chunk, last_key, last_id = chunks[i], key, None
-                elif key != last_key:
-                    anchor = effective_anchor(anchors[i])
-                    last_key, last_id = key, None
-                rid = ids[i]
-                if rid == last_id:
-                    continue
-                last_id = rid
-                r, b = weights[i], bands[i]
-                if in_band(r, anchor, b):
-                    w, changed = anchor, False
-                else:
-                    w, changed = r, True
-                    anchor = effective_anchor(r)
-                for n, col in zip(carry, carried):
-                    out[n].append(col[i])
-                out_raw.append(r)
-                out_w.append(w)
-                out_changed.append(changed)
-            data = {**out, "raw_weight": out_raw, "weight": out_w, "anchor_changed": out_changed}
-            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
-
-    return run
 
+def stabilize_from(readings: DataFrame, keys: Sequence[str], chunk_seconds: int = DAY) -> DataFrame:
+    """Deadband over sequences that each begin with an anchor of their own.
 
-def _arrow_schema(schema: StructType) -> pa.Schema:
+    ``readings`` holds the band and the first anchor of its sequence in
+    ``band`` and ``anchor``, beside the columns to return.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    return to_arrow_schema(schema)
+    keys = list(keys)
+    carry = [f for f in readings.schema.fields if f.name not in ("weight", "band", "anchor")]
+    chunked = readings.select(
+        *[f.name for f in carry],
+        "weight",
+        F.coalesce("band", F.lit(_NO_BAND)).cast("bigint").alias("_band"),
+        F.greatest(F.coalesce("anchor", F.lit(0)), F.lit(0)).cast("bigint").alias("_start"),
+        F.struct(*keys, _time_of(F.col("ts"), chunk_seconds).alias("time")).alias("_chunk"),
+    )
+    # Copies of a reading are neighbours in this order; the first one stays.
+    order = Window.partitionBy("_chunk").orderBy("ts", "reading_id")
+    numbered = chunked.withColumn("_row", F.row_number().over(order)).withColumn("_before", F.lag("reading_id").over(order))
+    once = numbered.where("_before IS NULL OR _before != reading_id").drop("_before")
+
+    kind = once.schema
+    record = StructType([StructField("reading", LongType()), StructField("out", LongType())])
+    summary = StructType([kind["_chunk"], kind["_band"], kind["_start"], StructField("_records", ArrayType(record))])
+    starts = _incoming(once.mapInArrow(_summarise, summary), keys)
+    ready = once.join(starts, "_chunk", "left").sortWithinPartitions("_chunk", "_row")
+    out = StructType(
+        [*carry, StructField("raw_weight", LongType()), StructField("weight", LongType()), StructField("anchor_changed", BooleanType())]
+    )
+    return ready.mapInArrow(_replay(to_arrow_schema(out)), out)
 
 
 def stabilize_sequence(
-    readings: DataFrame,
-    config: DataFrame,
-    keys: Sequence[str] = SCALE_KEY,
-    partitions: int | None = None,
+    readings: DataFrame, config: DataFrame, keys: Sequence[str] = SCALE_KEY, chunk_seconds: int = DAY
 ) -> DataFrame:
     """Deadband over whole histories: each accepted reading becomes the next anchor.
 
@@ -285,53 +335,22 @@ def stabilize_sequence(
     Readings are taken in ascending (ts, reading_id) order, re-delivered
     copies once. ``config`` is the one-row scale configuration (band and
     starting anchor). Returns one row per distinct reading with
-    ``raw_weight``, ``weight`` and ``anchor_changed``. ``partitions`` sets the
-    number of chunks; by default it is the larger of the shuffle partition
-    count and the number of input splits.
+    ``raw_weight``, ``weight`` and ``anchor_changed``. ``chunk_seconds`` is the
+    stretch of time that one task works off at a time.
     """
-    spark: SparkSession = readings.sparkSession
-    keys = list(keys)
-    shared_dir(spark)
-    # At least one chunk per input split (sized by spark.sql.files.maxPartitionBytes),
-    # so a chunk stays about one split's worth of readings however large the table.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), readings.rdd.getNumPartitions())
-    order = [*keys, "ts", "reading_id"]
-    carry = [c for c in readings.columns if c != "weight"]
-    cfg = config.select(F.col("band").alias("_band"), F.col("anchor").alias("_anchor0"))
-    base = readings.crossJoin(F.broadcast(cfg))
-    ranged = (
-        base.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_chunk", F.spark_partition_id().cast("bigint"))
-        .checkpoint(eager=True)
-    )
-    summarise, summary_schema = _summarise(keys)
-    summaries = ranged.mapInArrow(summarise, summary_schema)
-    starts = summaries.groupBy(F.lit(0).alias("_all")).applyInPandas(_chain(keys), "_chunk long, _in long")
-    # One row per partition: a bound set by the partition count, not the data.
-    with_in = ranged.join(F.broadcast(starts), "_chunk", "left").sortWithinPartitions(*order)
-    field = {f.name: f for f in readings.schema.fields}
-    out_schema = StructType(
-        [field[c] for c in carry]
-        + [
-            StructField("raw_weight", LongType()),
-            StructField("weight", LongType()),
-            StructField("anchor_changed", BooleanType()),
-        ]
-    )
-    return with_in.mapInArrow(_replay(keys, out_schema, carry), out_schema)
+    return stabilize_from(readings.crossJoin(F.broadcast(config.select("band", "anchor"))), keys, chunk_seconds)
 
 
-def stabilize_history(readings: DataFrame, config: DataFrame, partitions: int | None = None) -> DataFrame:
+def stabilize_history(readings: DataFrame, config: DataFrame, chunk_seconds: int = DAY) -> DataFrame:
     """Per-scale deadband over every scale's whole reading history."""
     base = readings.select("reading_id", "company_id", "branch_id", "scale_id", "ts", "weight")
-    return stabilize_sequence(base, config, SCALE_KEY, partitions)
+    return stabilize_sequence(base, config, SCALE_KEY, chunk_seconds)
 
 
-def stabilize_shared(readings: DataFrame, config: DataFrame, partitions: int | None = None) -> DataFrame:
+def stabilize_shared(readings: DataFrame, config: DataFrame, chunk_seconds: int = HOUR) -> DataFrame:
     """Deadband with one anchor shared by all scales, as one global sequence."""
     base = readings.select("reading_id", "scale_id", "ts", "weight")
-    out = stabilize_sequence(base, config, (), partitions)
+    out = stabilize_sequence(base, config, (), chunk_seconds)
     return out.select("reading_id", "scale_id", "ts", "raw_weight", "weight", "anchor_changed")
 
 

@@ -81,25 +81,25 @@ def test_late_rows_and_copies_take_their_place_by_time(spark):
     assert got == {3: (100, 100, True), 1: (500, 500, True), 2: (505, 500, False)}
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 17, 64])
-def test_parallel_scan_equals_loop_per_scale(spark, small_dir, partitions):
+@pytest.mark.parametrize("seconds", [1, 3600, 86400, 10**9])
+def test_parallel_scan_equals_loop_per_scale(spark, small_dir, seconds):
     t = Tables(spark, small_dir)
     cfg = scale_config(t.settings)
     c = cfg.first()
     rows = [r.asDict() for r in t.readings.collect()]
     expected = _brute(rows, c["band"], c["anchor"], lambda r: (r["company_id"], r["branch_id"], r["scale_id"]))
-    got = _as_dict(stabilize_history(t.readings, cfg, partitions=partitions))
+    got = _as_dict(stabilize_history(t.readings, cfg, chunk_seconds=seconds))
     assert got == expected
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 40])
-def test_shared_anchor_equals_loop(spark, small_dir, partitions):
+@pytest.mark.parametrize("seconds", [60, 3600, 10**9])
+def test_shared_anchor_equals_loop(spark, small_dir, seconds):
     t = Tables(spark, small_dir)
     cfg = scale_config(t.settings)
     c = cfg.first()
     rows = [r.asDict() for r in t.readings.collect()]
     expected = _brute(rows, c["band"], c["anchor"], lambda r: ())
-    got = _as_dict(stabilize_shared(t.readings, cfg, partitions=partitions))
+    got = _as_dict(stabilize_shared(t.readings, cfg, chunk_seconds=seconds))
     assert got == expected
 
 
@@ -122,10 +122,30 @@ def test_parallel_scan_with_narrow_and_wide_bands(spark, band):
         band, 12000, lambda r: r["scale_id"],
     )
     cfg = _config(spark, band, 12000)
-    got = _as_dict(stabilize_sequence(readings, cfg, ("company_id", "branch_id", "scale_id"), partitions=23))
+    got = _as_dict(stabilize_sequence(readings, cfg, ("company_id", "branch_id", "scale_id"), chunk_seconds=130))
     assert got == expected
 
 
+def test_chunks_longer_than_an_arrow_batch(spark, small_dir):
+    """A chunk goes on from one batch to the next, in its summary and in its replay."""
+    t = Tables(spark, small_dir)
+    cfg = scale_config(t.settings)
+    whole = _as_dict(stabilize_history(t.readings, cfg))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert _as_dict(stabilize_history(t.readings, cfg, chunk_seconds=10**7)) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_missing_scale_and_time_keep_their_readings(spark):
+    t0 = dt.datetime(2024, 5, 1)
+    rows = [(1, None, 1, 1, None, 100), (2, t0, 1, 1, None, 105), (3, t0, 1, 1, 1, 7), (4, None, None, None, None, None)]
+    got = _as_dict(stabilize_history(spark.createDataFrame(rows, READING_SCHEMA), _config(spark, 10, 0)))
+    assert got == {1: (100, 100, True), 2: (105, 100, False), 3: (7, 0, False), 4: (None, None, True)}
+    assert not _as_dict(stabilize_history(spark.createDataFrame([], READING_SCHEMA), _config(spark, 10, 0)))
+
+
 def test_current_reading_against_stored_anchor(spark):
     snap = spark.createDataFrame(
         [(1, 1, 1, 990), (1, 1, 2, 1010), (1, 1, 3, 1011), (1, 1, 4, None)],
