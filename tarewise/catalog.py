@@ -24,8 +24,8 @@ from tarewise.sources import sinks as _sinks
 from tarewise.session import run_dir as _run_dir
 from tarewise.sources.tables import Tables, scan_readings as _scan_readings
 from tarewise.streaming import live as _live
+from tarewise.streaming import stabilize as _steady
 from tarewise.streaming.readings import readings_stream as _readings_stream
-from tarewise.streaming.stabilize import stabilize_stream as _stabilize_stream
 
 # The listing a client opens by default: company 1, all branches, job 1,
 # local time five hours behind the stored time, status 1, no search text.
@@ -360,13 +360,12 @@ STREAM_FILES_PER_TRIGGER = 64
 
 
 def stabilize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-scale deadband over the readings stream, anchors kept in checkpointed state."""
+    """The per-scale deadband over the readings stream, anchors kept beside the checkpoint."""
     t = _t(spark, data_dir)
     root = _run_dir(spark, "stabilize-stream")
     stream = _readings_stream(spark, data_dir, STREAM_FILES_PER_TRIGGER)
-    steady = _stabilize_stream(stream, _set.scale_config(t.settings))
-    _live.run_to_end(lambda: _live.append_stream(steady, f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.schema(steady.schema).parquet(f"{root}/out")
+    _live.run_to_end(lambda: _steady.stabilize_stream(stream, _set.scale_config(t.settings), f"{root}/out", f"{root}/checkpoint"))
+    return _steady.read_stabilize_stream(spark, f"{root}/out")
 
 
 def display_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tarewise.operators.settings import scale_config
 from tarewise.plans.display import judge
 from tarewise.sources.schemas import SCALE_KEY, SCHEMAS
-from tarewise.streaming.stabilize import stabilize_stream
+from tarewise.streaming.batches import Versions, read_batches
+from tarewise.streaming.stabilize import run_steadied
 
 KEY = list(SCALE_KEY)
 
@@ -30,66 +32,30 @@ DISPLAY_STREAM_COLUMNS = [
 SNAPSHOT_COLUMNS = [*KEY, "reading_id", "ts", "weight", "read_flag"]
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a completed output folder under ``root``, ascending."""
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            done = status.getPath().toString() + "/_SUCCESS"
-            dfs, dpath = _fs(spark, done)
-            if dfs.exists(dpath):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def display_stream(
     readings: DataFrame, tables, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the live display: every kept reading, stabilized per scale, judged by the current rules.
 
-    The deadband is applied once, in the stateful step; the judging step
-    opens the tables anew at each micro-batch (assignments, tickets and
-    settings change while the stream runs) and does not apply it again. The
-    deadband's width is that of the settings when the stream starts.
+    The deadband is applied once, before judging. The tables are opened anew
+    at each micro-batch, as assignments, tickets and settings change while the
+    stream runs.
     """
-    steady = stabilize_stream(readings, scale_config(tables.settings))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.select(*KEY, "reading_id", "ts", "weight", F.col("weight").alias("w"))
-        rows = judge(reqs, tables.reopened(), "dec19").select(*DISPLAY_STREAM_COLUMNS)
-        rows.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+    def judged(steady: DataFrame) -> DataFrame:
+        reqs = steady.select(*KEY, "reading_id", "ts", "weight", F.col("weight").alias("w"))
+        return judge(reqs, tables.reopened(), "dec19").select(*DISPLAY_STREAM_COLUMNS)
 
-    writer = steady.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return run_steadied(readings, lambda: scale_config(tables.reopened().settings), judged, out_dir, checkpoint, trigger)
 
 
 def read_display_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     """All display rows written so far by :func:`display_stream`."""
-    folders = [batch_folder(out_dir, b) for b in committed_batches(spark, out_dir)]
-    schema = _display_schema(spark)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return read_batches(spark, out_dir, _display_schema())
 
 
-def _display_schema(spark: SparkSession):
-    from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
-
-    types = {"ts": TimestampNTZType(), "outcome": StringType(), "anchor_changed": BooleanType()}
+def _display_schema() -> StructType:
+    types = {"ts": TimestampNTZType(), "outcome": StringType()}
     return StructType([StructField(c, types.get(c, LongType())) for c in DISPLAY_STREAM_COLUMNS])
 
 
@@ -111,17 +77,12 @@ def scale_snapshot_stream(
     """
     latest = readings.groupBy(*KEY).agg(F.max(_latest_struct()).alias("r"))
 
+    versions = Versions(readings.sparkSession, out_dir, SCHEMAS["readings"])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*KEY, "r")
-        earlier = [b for b in committed_batches(spark, out_dir) if b < batch_id]
-        if earlier:
-            prev = spark.read.schema(SCHEMAS["readings"]).parquet(batch_folder(out_dir, earlier[-1]))
-            changed = prev.select(*KEY, _latest_struct().alias("r")).unionByName(changed)
-        merged = changed.groupBy(*KEY).agg(F.max("r").alias("r"))
-        merged.select(*KEY, "r.reading_id", "r.ts", "r.weight", "r.read_flag").write.mode("overwrite").parquet(
-            batch_folder(out_dir, batch_id)
-        )
+        known = versions.before(batch_id).select(*KEY, _latest_struct().alias("r"))
+        merged = known.unionByName(batch.select(*KEY, "r")).groupBy(*KEY).agg(F.max("r").alias("r"))
+        versions.save(merged.select(*KEY, "r.reading_id", "r.ts", "r.weight", "r.read_flag"), batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -129,11 +90,7 @@ def scale_snapshot_stream(
 
 def read_scale_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete version of the table kept by :func:`scale_snapshot_stream`."""
-    batches = committed_batches(spark, out_dir)
-    schema = SCHEMAS["readings"]
-    if not batches:
-        return spark.createDataFrame([], schema).select(*SNAPSHOT_COLUMNS)
-    return spark.read.schema(schema).parquet(batch_folder(out_dir, batches[-1])).select(*SNAPSHOT_COLUMNS)
+    return Versions(spark, out_dir, SCHEMAS["readings"]).before().select(*SNAPSHOT_COLUMNS)
 
 
 def append_stream(frame: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

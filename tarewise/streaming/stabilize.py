@@ -1,45 +1,44 @@
 """The per-scale deadband on the readings stream.
 
-Each scale keeps one row of state: its anchor and the (ts, reading_id) of
-the last reading it processed. A micro-batch's rows of one scale are sorted
-by (ts, reading_id); rows at or before the processed position (late rows
-and copies of processed readings) are dropped, the rest go through the
-deadband in order, and the state moves on. The state lives in the query's
-checkpoint, so a stop and restart resumes exactly where it left off, and it
-never expires: a scale that is quiet for a month keeps its anchor.
-
-Only one micro-batch of one scale is held in memory at a time; bound the
-micro-batch size on the source (files or bytes per trigger) so that even the
-busiest scale's share stays small.
+Between micro-batches each scale keeps one row: its anchor and the (ts,
+reading_id) of the last reading it processed. Readings at or before that
+position (late rows and copies of processed readings) are dropped. The rest go
+through the same chunked scan as whole histories do, each scale from its own
+anchor, so a busy scale's share of a micro-batch is spread over many tasks and
+may be as large as the source allows.
+
+The table of anchors has one version a batch and lies in the query's checkpoint.
+A batch that is repeated starts from the anchors before it, so a stop and
+restart neither loses nor repeats rows. Anchors never expire: a scale that is
+quiet for a month keeps its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
-from tarewise.operators.deadband import effective_anchor, in_band
+from tarewise.operators.deadband import HOUR, stabilize_from
 from tarewise.sources.schemas import SCALE_KEY
+from tarewise.streaming.batches import Versions, batch_folder, read_batches
+
+KEY = list(SCALE_KEY)
 
-STATE_SCHEMA = StructType(
+ANCHORS = StructType(
     [
-        StructField("anchor", LongType()),
-        StructField("last_ts_us", LongType()),
-        StructField("last_reading_id", LongType()),
+        StructField("scale", StructType([StructField(k, LongType()) for k in KEY])),
+        StructField("last", StructType([StructField("ts", TimestampNTZType()), StructField("reading_id", LongType()), StructField("anchor", LongType())])),
     ]
 )
 
-OUTPUT_SCHEMA = StructType(
+STEADY_COLUMNS = StructType(
     [
         StructField("reading_id", LongType()),
-        StructField("company_id", LongType()),
-        StructField("branch_id", LongType()),
-        StructField("scale_id", LongType()),
+        *[StructField(k, LongType()) for k in KEY],
         StructField("ts", TimestampNTZType()),
         StructField("raw_weight", LongType()),
         StructField("weight", LongType()),
@@ -48,65 +47,58 @@ OUTPUT_SCHEMA = StructType(
 )
 
 
-def _value(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    band = _value(pdf["_band"].iloc[0])
-    if state.exists:
-        anchor, last_ts, last_id = state.get
-    else:
-        anchor, last_ts, last_id = effective_anchor(_value(pdf["_anchor0"].iloc[0])), None, None
-    ts_us = pdf["ts"].astype("datetime64[us]").astype("int64")
-    pdf = pdf.assign(_ts_us=ts_us).sort_values(["_ts_us", "reading_id"], kind="stable")
-    pdf = pdf.drop_duplicates("reading_id", keep="first")
-    if last_ts is not None:
-        later = (pdf["_ts_us"] > last_ts) | ((pdf["_ts_us"] == last_ts) & (pdf["reading_id"] > last_id))
-        pdf = pdf[later]
-    if pdf.empty:
-        return
-    raw_out, w_out, changed_out = [], [], []
-    for r in pdf["weight"].tolist():
-        r = _value(r)
-        if in_band(r, anchor, band):
-            raw_out.append(r)
-            w_out.append(anchor)
-            changed_out.append(False)
-        else:
-            raw_out.append(r)
-            w_out.append(r)
-            changed_out.append(True)
-            anchor = effective_anchor(r)
-    last = pdf.iloc[-1]
-    state.update((int(anchor), int(last["_ts_us"]), int(last["reading_id"])))
-    yield pd.DataFrame(
-        {
-            "reading_id": pdf["reading_id"].astype("int64").to_numpy(),
-            "company_id": pdf["company_id"].astype("int64").to_numpy(),
-            "branch_id": pdf["branch_id"].astype("int64").to_numpy(),
-            "scale_id": pdf["scale_id"].astype("int64").to_numpy(),
-            "ts": pdf["ts"].to_numpy(),
-            "raw_weight": pd.array(raw_out, dtype="Int64"),
-            "weight": pd.array(w_out, dtype="Int64"),
-            "anchor_changed": changed_out,
-        }
-    )
-
-
-def stabilize_stream(readings: DataFrame, config: DataFrame, keys: Sequence[str] = SCALE_KEY) -> DataFrame:
-    """Stabilized readings of a readings stream, one output row per kept reading.
-
-    ``config`` is the one-row scale configuration (band, starting anchor);
-    it is joined to every row as a broadcast constant, so no value passes
-    through the Spark driver. Output mode is append: every kept reading is
-    emitted once, in the micro-batch it arrives in.
+def stabilize_next(readings: DataFrame, anchors: DataFrame, config: DataFrame) -> DataFrame:
+    """Steadied readings that lie after their scale's last processed one, each scale going on from its anchor."""
+    known = anchors.select(F.col("scale").alias("_scale"), F.col("last").alias("_last"))
+    rows = readings.select("reading_id", *KEY, "ts", "weight").withColumn("_scale", F.struct(*KEY)).join(known, "_scale", "left")
+    later = (F.col("ts") > F.col("_last.ts")) | ((F.col("ts") == F.col("_last.ts")) & (F.col("reading_id") > F.col("_last.reading_id")))
+    kept = rows.where(F.col("_last").isNull() | F.col("_last.ts").isNull() | later)
+    first = F.broadcast(config.select("band", F.col("anchor").alias("_first")))
+    begun = kept.crossJoin(first).withColumn("anchor", F.coalesce("_last.anchor", "_first"))
+    return stabilize_from(begun.drop("_scale", "_last", "_first"), KEY, HOUR)
+
+
+def anchors_after(steady: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each scale's anchor and position once ``steady`` is processed."""
+    anchor = F.greatest(F.coalesce("weight", F.lit(0)), F.lit(0)).cast("bigint").alias("anchor")
+    new = steady.select(F.struct(*KEY).alias("scale"), F.struct("ts", "reading_id", anchor).alias("last"))
+    return anchors.unionByName(new).groupBy("scale").agg(F.max("last").alias("last"))
+
+
+def run_steadied(
+    readings: DataFrame,
+    config: Callable[[], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start a query that writes ``finish`` of the steadied readings of each micro-batch.
+
+    ``config`` gives the scale configuration as it is at each micro-batch.
+    ``finish`` keeps one row a reading, with its scale, ts, reading_id and weight.
     """
-    cfg = config.select(F.col("band").alias("_band"), F.col("anchor").alias("_anchor0"))
-    rows = readings.select("reading_id", "ts", *SCALE_KEY, "weight").crossJoin(F.broadcast(cfg))
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    versions = Versions(readings.sparkSession, f"{checkpoint.rstrip('/')}/anchors", ANCHORS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        anchors = versions.before(batch_id)
+        folder = batch_folder(out_dir, batch_id)
+        rows = finish(stabilize_next(batch, anchors, config()))
+        rows.write.mode("overwrite").parquet(folder)
+        written = readings.sparkSession.read.schema(rows.schema).parquet(folder)
+        versions.save(anchors_after(written, anchors), batch_id)
+
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stabilize_stream(
+    readings: DataFrame, config: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start steadying a readings stream: one output row per kept reading, written in the micro-batch it arrives in."""
+    return run_steadied(readings, lambda: config, lambda steady: steady.select(*STEADY_COLUMNS.names), out_dir, checkpoint, trigger)
+
+
+def read_stabilize_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All readings steadied so far by :func:`stabilize_stream`."""
+    return read_batches(spark, out_dir, STEADY_COLUMNS)

@@ -20,7 +20,7 @@ from tarewise.streaming.live import (
     scale_snapshot_stream,
 )
 from tarewise.streaming.readings import dedup_stream, readings_stream
-from tarewise.streaming.stabilize import stabilize_stream
+from tarewise.streaming.stabilize import read_stabilize_stream, stabilize_stream
 from tests.frames import spark_rows
 
 KEY = ["company_id", "branch_id", "scale_id"]
@@ -56,8 +56,7 @@ def test_stabilize_stream_restart_equals_history_over_kept_rows(spark, small_dir
     land, out, ck = f"{scratch_dir}/land", f"{scratch_dir}/out", f"{scratch_dir}/ck"
 
     def run():
-        steady = stabilize_stream(readings_stream(spark, land), cfg)
-        run_to_end(lambda: append_stream(steady, out, ck))
+        run_to_end(lambda: stabilize_stream(readings_stream(spark, land), cfg, out, ck))
 
     _land(first, land)
     run()
@@ -65,7 +64,7 @@ def test_stabilize_stream_restart_equals_history_over_kept_rows(spark, small_dir
     run()  # a new query on the same checkpoint: state and progress resume
     run()  # nothing new arrived: nothing is added
 
-    got_cols, got = spark_rows(spark.read.parquet(out))
+    got_cols, got = spark_rows(read_stabilize_stream(spark, out))
     expected_df = stabilize_history(_kept_after_restart(first, second), cfg).select(*got_cols)
     _, expected = spark_rows(expected_df)
     assert got == expected
@@ -75,9 +74,9 @@ def test_stabilize_stream_restart_equals_history_over_kept_rows(spark, small_dir
 def test_stabilize_stream_in_one_batch_equals_history(spark, small_dir, scratch_dir):
     t = Tables(spark, small_dir)
     cfg = scale_config(t.settings)
-    steady = stabilize_stream(readings_stream(spark, small_dir), cfg)
-    run_to_end(lambda: append_stream(steady, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
-    cols, got = spark_rows(spark.read.parquet(f"{scratch_dir}/out"))
+    out = f"{scratch_dir}/out"
+    run_to_end(lambda: stabilize_stream(readings_stream(spark, small_dir), cfg, out, f"{scratch_dir}/ck"))
+    cols, got = spark_rows(read_stabilize_stream(spark, out))
     _, expected = spark_rows(stabilize_history(t.readings, cfg).select(*cols))
     assert got == expected
 
