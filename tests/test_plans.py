@@ -13,6 +13,8 @@ import io
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tarewise import catalog
 
@@ -30,13 +32,25 @@ BATCH_JOBS = sorted(
 )
 
 
+# A window whose input is gathered in one partition, sorted or not.
+GATHERED_WINDOW = re.compile(r"Window \[[^\n]*\n(?:[^\n]*(?:Sort|WindowGroupLimit) \[[^\n]*\n)*[^\n]*Exchange SinglePartition")
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain()
     return buf.getvalue()
 
 
+def test_the_window_check_finds_windows_over_one_partition(spark):
+    numbers = spark.range(100).withColumn("k", F.col("id") % 3)
+    row = F.row_number()
+    assert GATHERED_WINDOW.search(_plan(numbers.withColumn("n", row.over(Window.orderBy("id")))))
+    assert GATHERED_WINDOW.search(_plan(numbers.withColumn("n", F.count("*").over(Window.partitionBy()))))
+    assert not GATHERED_WINDOW.search(_plan(numbers.withColumn("n", row.over(Window.partitionBy("k").orderBy("id")))))
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_shape(name, spark, small_dir):
     text = _plan(getattr(catalog, name)(spark, small_dir))
@@ -45,7 +59,4 @@ def test_plan_shape(name, spark, small_dir):
         assert not found, f"{name} evaluates Python: {found}"
     assert "CartesianProduct" not in text
     if name not in BOUNDED_WINDOW_JOBS:
-        for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", text):
-            assert not spec.lstrip().startswith(("specifiedwindowframe", "ROWS", "RANGE")) or "partition" in spec.lower(), (
-                f"{name} has an unpartitioned window: {spec}"
-            )
+        assert not GATHERED_WINDOW.search(text), f"{name} has an unpartitioned window"
