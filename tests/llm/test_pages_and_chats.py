@@ -7,7 +7,7 @@ import itertools
 import pytest
 
 from tarewise.llm.chat import CHAT, compile_template, escape, format_conversations, read_back, read_turns, unescape
-from tarewise.llm.pages import common_lines, extract_texts
+from tarewise.llm.pages import common_lines, extract_texts, lines_of
 
 
 def test_marked_articles_lose_everything_else(spark):
@@ -23,6 +23,20 @@ def test_marked_articles_lose_everything_else(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [(1, expected), (1, expected), (2, ""), (3, ""), (4, "cut off <b")]
 
 
+def article_text(page):
+    return " ".join(text for inside, text in lines_of(page) if inside)
+
+
+@pytest.mark.parametrize("name", ["content-area no-sidebar", "site-main has-sidebar", "elementor-widget", "layout sidebar", "widget"])
+def test_parts_that_hold_the_article_are_kept(name):
+    comments = "<div id=comments><article>Reader</article></div>"
+    for tag in ("main", "article"):
+        assert article_text(f"<div class='{name}'><{tag}>Text</{tag}></div>") == "Text"
+        assert article_text(f"<{tag} class='{name}'>Text</{tag}>") == "Text"
+    assert article_text(f"<form id=page><div class='{name}'><article>Text<div class='{name}-x'>More</div></article>{comments}</div></form>") == "Text More"
+    assert article_text(f"<main><article>Text</article>{comments}</main>") == "Text"
+
+
 def test_unmarked_pages_lose_the_lines_their_neighbours_share(spark):
     rows = [(i, f"http://{host}/p/{i}", f"<div>Menu of {host}</div><p>Own text {host} {i}.</p><div>All rights</div>") for i in range(5) for host in ("a", "b")]
     rows = [(k, url, html) for k, (_, url, html) in enumerate(rows)] + [(99, "http://alone/x", "<p>One</p><p>Two</p>")]
