@@ -37,6 +37,12 @@ def test_parts_that_hold_the_article_are_kept(name):
     assert article_text(f"<main><article>Text</article>{comments}</main>") == "Text"
 
 
+def test_figures_and_formulas_keep_their_text():
+    table = "<figure class='wp-block-table'><table><tr><td>1<td>2</table><figcaption>Sizes</figcaption></figure>"
+    formula = "<p>Where <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds</p>"
+    assert [text for _, text in lines_of(f"<article>{table}{formula}</article>")] == ["1", "2", "Sizes", "Where x = 1 2 holds"]
+
+
 def test_unmarked_pages_lose_the_lines_their_neighbours_share(spark):
     rows = [(i, f"http://{host}/p/{i}", f"<div>Menu of {host}</div><p>Own text {host} {i}.</p><div>All rights</div>") for i in range(5) for host in ("a", "b")]
     rows = [(k, url, html) for k, (_, url, html) in enumerate(rows)] + [(99, "http://alone/x", "<p>One</p><p>Two</p>")]
