@@ -51,6 +51,13 @@ def test_unmarked_pages_lose_the_lines_their_neighbours_share(spark):
     assert all(text == f"Own text {url[7]} {url[-1]}." for url, text in found.items()) and len(found) == 10
 
 
+def test_copies_of_unmarked_pages_keep_their_text(spark):
+    urls = ["http://a/p/1", "http://a/p/1?utm_source=x", "http://a/print/1", "http://a/p/2", "http://a/p/2", "http://b/1", "http://b/2"]
+    rows = [(k, url, f"<div>Menu</div><p>Own text {1 if k < 3 else 2}.</p>") for k, url in enumerate(urls)]
+    found = {r["page_id"]: r["text"] for r in extract_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {k: "Own text 1." if k < 3 else "Own text 2." if k < 5 else "Menu Own text 2." for k in range(7)}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         return max((n for n in range(len(a) + 1) for x in itertools.combinations(a, n) if all(c in it for it in [iter(b)] for c in x)), default=0)
