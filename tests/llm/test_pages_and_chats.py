@@ -58,6 +58,14 @@ def test_copies_of_unmarked_pages_keep_their_text(spark):
     assert found == {k: "Own text 1." if k < 3 else "Own text 2." if k < 5 else "Menu Own text 2." for k in range(7)}
 
 
+def test_article_tags_outside_the_markup_mark_no_article(spark):
+    tags = ["<!-- <article> -->", "<script>t = '<main >x</main>'</script>", "<article></article>", ""]
+    rows = [(k, f"http://a/{k}", f"{tag}<div>Menu</div><p>Own text {k}.</p>") for k, tag in enumerate(tags)]
+    rows.append((4, "http://a/4", "<div>Menu</div><div class=widget><article>Text</article></div>"))
+    found = {r["page_id"]: r["text"] for r in extract_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {k: f"Own text {k}." for k in range(4)} | {4: "Text"}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         return max((n for n in range(len(a) + 1) for x in itertools.combinations(a, n) if all(c in it for it in [iter(b)] for c in x)), default=0)
