@@ -5,8 +5,10 @@ its paragraphs, runs of paragraphs its sections. Each node's hash is taken over
 its children's. A section ends after a paragraph whose own hash is divisible by
 four, so an edit moves no section boundary but its own.
 
-The fingerprint writes the tree as ``root:sections:paragraphs:clauses``. Equal
-texts have equal fingerprints and equal roots. Where roots differ, the differing
+The fingerprint writes the tree as ``root:sections:paragraphs:clauses``. The root,
+of 128 bits, is taken over the clauses' whole SHA-256 hashes, so that texts have equal
+roots only if they are equal. Clauses are written as the first 48 bits of their hashes,
+paragraphs and sections as 32 bits, which is enough to find edits between two texts. Where roots differ, the differing
 branches tell which paragraphs were edited, and the share of common clauses tells
 how alike two texts are.
 
@@ -28,32 +30,29 @@ def _hash(value: Column) -> Column:
     return F.lower(F.hex(F.crc32(value)))
 
 
+def _clause(hash_: Column) -> Column:
+    """The 48 bits of a clause's SHA-256 hash that the fingerprint holds, in eight characters."""
+    return F.base64(F.unhex(F.substring(hash_, 1, 12)))
+
+
 def fingerprint(text: Column) -> Column:
     """The tree of a text as a string."""
 
-    def tree(leaves: Column) -> Column:
-        paragraphs = F.transform(leaves, lambda p: F.crc32(F.array_join(p, ",")))
+    def tree(clauses: Column) -> Column:
+        root = F.substring(F.sha2(F.array_join(F.transform(clauses, lambda p: F.array_join(p, ",")), ";"), 256), 1, 32)
+        return let(F.transform(clauses, lambda p: F.array_join(F.transform(p, _clause), ",")), lambda leaves: branches(root, leaves))
 
+    def branches(root: Column, leaves: Column) -> Column:
         def joined(hashes: Column) -> Column:
             marked = F.transform(hashes, lambda h: F.concat(F.lower(F.hex(h)), F.when(h % _SECTION_ENDS == 0, ";").otherwise(",")))
             sections = F.transform(F.split(F.array_join(marked, ""), ";"), _hash)
-            return let(
-                F.array_join(sections, ","),
-                lambda s: F.concat_ws(
-                    ":",
-                    F.substring(F.sha2(F.concat_ws(":", s, F.array_join(F.transform(leaves, lambda p: F.array_join(p, ",")), ";")), 256), 1, 32),
-                    s,
-                    F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), ","),
-                    F.array_join(F.transform(leaves, lambda p: F.array_join(p, ",")), ";"),
-                ),
-            )
+            paragraphs = F.transform(hashes, lambda h: F.lower(F.hex(h)))
+            return F.concat_ws(":", root, F.array_join(sections, ","), F.array_join(paragraphs, ","), F.array_join(leaves, ";"))
 
-        return let(paragraphs, joined)
+        return let(F.transform(leaves, F.crc32), joined)
 
-    clauses = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.transform(F.split(line, r"(?<=[.,;:!?|])"), _hash)
-    )
-    return let(clauses, tree)
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return let(F.transform(lines, lambda line: F.transform(F.split(line, r"(?<=[.,;:!?|])"), lambda c: F.sha2(c, 256))), tree)
 
 
 def _level(print_: Column, level: int) -> Column:
@@ -68,7 +67,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     def clauses(print_: Column) -> Column:
         # Every line ends in an empty clause, which says nothing.
-        return F.array_except(_level(print_, 3), F.array(_hash(F.lit(""))))
+        return F.array_except(_level(print_, 3), F.array(_clause(F.sha2(F.lit(""), 256))))
 
     leaves = let(clauses(a), lambda x: let(clauses(b), lambda y: share(x, y)))
     return F.when(a == b, 1.0).otherwise(leaves)

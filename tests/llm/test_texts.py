@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def test_fingerprints_find_equal_texts_and_edits(spark):
     assert found[0]["at"] == [] and found[1]["at"] == [4]
 
 
+def test_short_texts_with_equal_checksums_have_different_fingerprints(spark):
+    a, b = "a train likes this dog here", "this train knows each road today"
+    assert crc32(a.encode()) == crc32(b.encode())
+    found = spark.createDataFrame([(a, b)], "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    row = found.select("a", "b", likeness(F.col("a"), F.col("b")).alias("likeness")).first()
+    assert row["a"].split(":")[0] != row["b"].split(":")[0] and row["likeness"] == 0
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     draw = random.Random(2)
     parts = {"aa": ["kolo", "mira", "tepu", "sani"], "bb": ["xörg", "wÿnd", "quaz", "blif"]}
