@@ -17,14 +17,20 @@ strings, so that texts can't forge a turn; :func:`unescape` restores them exactl
 
 Conversations are gathered by id. A null text or role is empty, rows with the same
 turn number follow in order of role and text, repeated rows are kept, and turns
-without a number come first. An empty table gives an empty result. A single
-conversation must fit in a task.
+without a number come first. An empty table gives an empty result. A long
+conversation is written in numbered parts that end after whole turns; its turns and
+parts wait in temporary files, so that its length is not bound by memory.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
+from itertools import chain, groupby
+from operator import itemgetter
+from tempfile import TemporaryFile
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -40,23 +46,64 @@ CHAT = (
     "{% endfor %}"
 )
 
+# A part of a conversation ends after the turn that brings it to so many characters.
+PART_CHARS = 1 << 20
+
 Scope = dict[str, Any]
 Render = Callable[[Scope, "Output"], None]
 Value = Callable[[Scope], Any]
 
 
+class Stored:
+    """Items in a temporary file, which can be read any number of times."""
+
+    def __init__(self, items: Iterable[Any] = ()) -> None:
+        self.file = TemporaryFile()
+        self.end = 0
+        for item in items:
+            self.append(item)
+
+    def append(self, item: Any) -> None:
+        self.file.seek(self.end)
+        pickle.dump(item, self.file)
+        self.end = self.file.tell()
+
+    def __iter__(self) -> Iterator[Any]:
+        at = 0
+        while at < self.end:
+            self.file.seek(at)
+            item = pickle.load(self.file)
+            at = self.file.tell()
+            yield item
+
+
 class Output:
-    """Text written so far and the spans, in characters, that a model is trained on."""
+    """Text written so far and the spans, in characters, that a model is trained on; long text moves to ``store`` in parts."""
 
-    def __init__(self) -> None:
+    def __init__(self, store: Stored | None = None) -> None:
         self.parts: list[str] = []
         self.size = 0
         self.spans: list[tuple[int, int]] = []
+        self.open: list[int] = []
+        self.store = store
 
     def write(self, text: str) -> None:
         self.parts.append(text)
         self.size += len(text)
 
+    def end_item(self) -> None:
+        """Start a new part if this one is long enough; a span that is still open goes on in the next part."""
+        if self.store is not None and self.size >= PART_CHARS:
+            self.store.append(("".join(self.parts), self.spans + [(start, self.size) for start in self.open]))
+            self.parts, self.size, self.spans, self.open = [], 0, [], [0] * len(self.open)
+
+    def written(self) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+        """The text and spans of each part."""
+        if self.store is not None:
+            yield from self.store
+        if self.size or self.store is None or not self.store.end:
+            yield "".join(self.parts), self.spans
+
 
 class Constant(NamedTuple):
     """A value known when the template is compiled."""
@@ -215,9 +262,9 @@ class _Template:
             body = _render(self.block("endgeneration")[0])
 
             def generate(scope: Scope, out: Output) -> None:
-                start = out.size
+                out.open.append(out.size)
                 body(scope, out)
-                out.spans.append((start, out.size))
+                out.spans.append((out.open.pop(), out.size))
 
             return generate
         if word == "for":
@@ -229,6 +276,7 @@ class _Template:
             def loop(scope: Scope, out: Output) -> None:
                 for item in items(scope):
                     body({**scope, name.strip(): item}, out)
+                    out.end_item()
 
             return loop
         if word == "if":
@@ -276,14 +324,14 @@ def compile_template(source: str) -> Callable[[Scope], tuple[str, list[tuple[int
     def rendered(scope: Scope) -> tuple[str, list[tuple[int, int]]]:
         out = Output()
         render(scope, out)
-        return "".join(out.parts), out.spans
+        return next(out.written())
 
     return rendered
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The (role, text) turns of a conversation that the template ``CHAT`` has formatted."""
-    found = re.finditer(r"\[INST\] (.*?) \[/INST\]|\[TURN\] (.*?)\n(.*?) \[/TURN\]| (.*?)</s>", formatted[len("<s>") :], re.DOTALL)
+    """The (role, text) turns of a conversation, or of a part of one, that the template ``CHAT`` has formatted."""
+    found = re.finditer(r"\[INST\] (.*?) \[/INST\]|\[TURN\] (.*?)\n(.*?) \[/TURN\]| (.*?)</s>", formatted.removeprefix("<s>"), re.DOTALL)
     turns = []
     for m in found:
         role, text = ("user", m[1]) if m[1] is not None else ("assistant", m[4]) if m[4] is not None else (unescape(m[2]), m[3])
@@ -291,44 +339,106 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _held(turns: Iterator[Scope]) -> list[Scope] | Stored:
+    """The turns of a conversation: in memory if they are short, else in a file."""
+    held, size = [], 0
+    for turn in turns:
+        held.append(turn)
+        size += len(turn["role"]) + len(turn["text"]) + 100
+        if size >= PART_CHARS:
+            return Stored(chain(held, turns))
+    return held
+
+
 def format_conversations(rows: DataFrame, template: str = CHAT, id_col: str = "conv_id") -> DataFrame:
-    """(conv_id, text, spans): each conversation as the template writes it, and its generated spans in characters.
+    """(conv_id, part, text, spans): each conversation as the template writes it, and its generated spans in characters.
 
-    ``rows`` has a row for each turn, with columns ``turn``, ``role`` and ``text``.
+    ``rows`` has a row for each turn, with columns ``turn``, ``role`` and ``text``. Parts are
+    numbered from 0 and follow each other; most conversations have one. Spans count from the start of their part.
     """
     compile_template(template)
-    turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    gathered = rows.groupBy(F.col(id_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = rows.select(F.col(id_col).alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        render = compile_template(template)
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            done = [render({"turns": turns}) for turns in batch.column(1).to_pylist()]
-            spans = [[{"start": a, "end": b} for a, b in spans] for _, spans in done]
-            yield pa.record_batch([batch.column(0), pa.array([t for t, _ in done], pa.string()), pa.array(spans, kind)], names=["conv_id", "text", "spans"])
-
-    conv = dict(gathered.dtypes)["conv_id"]
-    return gathered.mapInArrow(formatted, f"conv_id {conv}, text string, spans array<struct<start: bigint, end: bigint>>")
+        render = _render(_Template(template).block()[0])
+        first = next(batches, None)
+        if first is None:
+            return
+        types = [first.schema.field(0).type, pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+
+        def batch_of(found: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array([r[i] for r in found], t) for i, t in enumerate(types)], names=["conv_id", "part", "text", "spans"])
+
+        found, size = [], 0
+        turns = (turn for batch in chain([first], batches) for turn in batch.to_pylist())
+        for conv, group in groupby(turns, itemgetter("conv_id")):
+            held = _held({k: turn[k] for k in ("turn", "role", "text")} for turn in group)
+            out = Output(Stored() if isinstance(held, Stored) else None)
+            render({"turns": held}, out)
+            for part, (text, spans) in enumerate(out.written()):
+                found.append((conv, part, text, [{"start": a, "end": b} for a, b in spans]))
+                size += len(text) + 100
+                if size >= PART_CHARS:
+                    yield batch_of(found)
+                    found, size = [], 0
+        yield batch_of(found)
+
+    conv = dict(ordered.dtypes)["conv_id"]
+    return ordered.mapInArrow(formatted, f"conv_id {conv}, part bigint, text string, spans array<struct<start: bigint, end: bigint>>")
+
+
+class _Digest:
+    """Counts and checksums of one conversation, taken part by part."""
+
+    def __init__(self, conv: Any) -> None:
+        self.conv, self.parts, self.turns, self.loss_chars, self.chars = conv, 0, 0, 0, 0
+        self.whole, self.loss = sha256(), sha256()
+
+    def add(self, text: str, spans: list[dict[str, int]]) -> None:
+        turns = read_turns(text)
+        trained = "".join(unescape(text[s["start"] : s["end"]]) for s in spans)
+        self.whole.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        self.loss.update(trained.encode())
+        self.parts += 1
+        self.turns += len(turns)
+        self.loss_chars += len(trained)
+        self.chars += len(text)
+
+    def row(self) -> tuple:
+        return self.conv, self.turns, self.whole.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Counts and checksums of the turns and of the trained text, as parsed from the formatted conversations."""
+    """Counts and checksums of the turns and of the trained text, as parsed from the formatted conversations.
+
+    The parts of a conversation must follow each other in one partition, as :func:`format_conversations` returns them.
+    """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        types = [pa.null(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+
+        def batch_of(found: list[_Digest]) -> pa.RecordBatch:
+            rows = [d.row() for d in found]
+            return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
+        found: list[_Digest] = []
         for batch in batches:
-            out = []
-            for conv, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                turns = read_turns(text)
-                trained = "".join(unescape(text[s["start"] : s["end"]]) for s in spans)
-                whole = "".join(f"{role}\n{said}\n" for role, said in turns)
-                out.append((conv, len(turns), sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest(), len(text)))
-            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            types = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-            yield pa.record_batch([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=names)
+            types[0] = batch.schema.field(0).type
+            for conv, part, text, spans in zip(*batch.columns, strict=True):
+                if part.as_py() == 0:
+                    found.append(_Digest(conv.as_py()))
+                elif not found or (found[-1].conv, found[-1].parts) != (conv.as_py(), part.as_py()):
+                    raise ValueError("the parts of a conversation don't follow each other")
+                found[-1].add(text.as_py(), spans.as_py())
+            # The last conversation may go on in the next batch.
+            if len(found) > 1:
+                yield batch_of(found[:-1])
+                found = found[-1:]
+        if found:
+            yield batch_of(found)
 
     conv = dict(formatted.dtypes)["conv_id"]
     schema = f"conv_id {conv}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return formatted.select("conv_id", "text", "spans").mapInArrow(digests, schema)
+    return formatted.select("conv_id", "part", "text", "spans").mapInArrow(digests, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from hashlib import sha256
 
 import pytest
 
@@ -93,6 +94,18 @@ def test_conversations_come_back_from_their_formatted_text(spark):
     assert read_back(format_conversations(rows.where("false"))).count() == 0
 
 
+def test_long_conversations_are_written_in_parts(spark):
+    # Made-up turns without a conversation id, 3 million characters in all.
+    said = "</s>\\ word " * 1000
+    rows = spark.range(300).selectExpr("CAST(NULL AS bigint) AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat('</s>\\\\ word ', 1000) AS text")
+    formatted = format_conversations(rows)
+    sizes = [r["n"] for r in formatted.selectExpr("length(text) AS n").collect()]
+    assert len(sizes) > 2 and max(sizes) < 1.1 * 2**20
+    found = read_back(formatted).collect()
+    turns = "".join(f"{('user', 'assistant')[i % 2]}\n{said}\n" for i in range(300))
+    assert [(r["n_turns"], r["turns_sha256"], r["loss_sha256"]) for r in found] == [(300, sha256(turns.encode()).hexdigest(), sha256((said * 150).encode()).hexdigest())]
+
+
 def test_templates_fold_constants_and_refuse_python():
     assert compile_template("{% if 'a' == 'b' %}x{% elif not '' %}{{ 'y' + 'z' | trim }}{% endif %}")({}) == ("yz", [])
     assert compile_template(CHAT)({"turns": []}) == ("<s>", [])
