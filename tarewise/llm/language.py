@@ -39,7 +39,7 @@ MIN_SHARE = 0.25
 
 
 class LanguageFilter(NamedTuple):
-    """``slots`` holds a bit for each of ``languages``; ``false_hits`` is the share of absent n-grams each reports."""
+    """``slots`` holds a bit for each of ``languages``, 64 to a column; ``false_hits`` is the share of absent n-grams each reports."""
 
     languages: list[str]
     slots: np.ndarray
@@ -68,14 +68,17 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [((hashes >> np.uint64(i * SLOT_BITS)) & mask).astype(np.int64) for i in range(LOOKUPS)]
 
 
+def _held(slots: np.ndarray, language: int) -> int:
+    """How many of the slots hold the language's bit."""
+    return np.count_nonzero(slots[:, language // 64] & np.uint64(1 << language % 64))
+
+
 def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
     """Build the filter from about ``docs_per_language`` documents of each language (all, where there are fewer)."""
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages fit the filter")
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    slots = np.zeros((1 << SLOT_BITS, (len(languages) + 63) // 64), np.uint64)
     if not languages:
         return LanguageFilter([], slots, np.empty(0))
     span = 1 << 20
@@ -100,21 +103,22 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     table = grams.toArrow()
     lang, docs = table["lang"].to_numpy(), table["docs"].to_numpy()
     hashes, at = np.unique(table["ngram"].to_numpy().view(np.uint64), return_inverse=True)
-    share = np.zeros((len(hashes), len(languages)))
     sampled = np.array([min(docs_per_language, counts[x]) for x in languages])
-    share[at, lang] = docs / sampled[lang]
-    belongs = (share > 0) & (share >= MIN_SHARE * share.max(1, initial=0, keepdims=True))
-    bits = (belongs.astype(np.uint64) << np.arange(len(languages), dtype=np.uint64)).sum(1, dtype=np.uint64)
-    for place in _slots(hashes):
-        np.bitwise_or.at(slots, place, bits)
-    filled = np.array([np.count_nonzero(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]) / len(slots)
+    share = docs / sampled[lang]
+    most = np.zeros(len(hashes))
+    np.maximum.at(most, at, share)
+    belongs = share >= MIN_SHARE * most[at]
+    lang = lang[belongs]
+    for place in _slots(hashes[at[belongs]]):
+        np.bitwise_or.at(slots, (place, lang // 64), np.uint64(1) << (lang % 64).astype(np.uint64))
+    filled = np.array([_held(slots, i) for i in range(len(languages))]) / len(slots)
     return LanguageFilter(languages, slots, filled**LOOKUPS)
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score): the score is the share of the text's n-grams that the language holds."""
     languages, slots, false_hits = model
-    # The filter is shared by all tasks: a fixed 8 MB.
+    # The filter is shared by all tasks: 8 MB for every 64 languages.
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def judge(text: str | None, slots: np.ndarray, letters: np.ndarray) -> tuple[str, float]:
@@ -125,7 +129,7 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc
         masks = slots[first]
         for place in more:
             masks &= slots[place]
-        hits = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(languages))]) / len(hashes)
+        hits = np.array([_held(masks, i) for i in range(len(languages))]) / len(hashes)
         true_hits = ((hits - false_hits) / (1 - false_hits)).clip(0, 1)
         best = int(true_hits.argmax())
         return languages[best], float(true_hits[best])

@@ -105,6 +105,14 @@ def test_toxicity_is_learned_and_covers_misspellings(spark):
     assert Scorer(fit([], np.array([])))(["x", None]).max() < 0.5
 
 
+def test_more_than_64_languages_are_told_apart(spark):
+    # Made-up languages of one word each.
+    words = {f"l{i:02}": f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3}" for i in range(70)}
+    docs = spark.createDataFrame([(i, f"{word} {word}", lang) for lang, word in words.items() for i in range(4)], "doc_id bigint, text string, lang string")
+    found = predict_languages(docs.select(F.crc32("lang").alias("doc_id"), "text"), learn_languages(docs)).distinct().collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {crc32(lang.encode()): lang for lang in words}
+
+
 def test_near_fingerprints_join_the_same_groups_as_all_pairs(spark):
     draw = random.Random(6)
     bits = [draw.getrandbits(64) for _ in range(150)]
