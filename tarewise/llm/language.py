@@ -55,6 +55,9 @@ def _ngrams(text: str, letters: np.ndarray) -> np.ndarray:
     """The n-grams of the text's lower-case words with a blank on each side; none if it has no letter."""
     codes = code_points(f" {text.lower()} ")
     codes = np.where(codes < 0x10000, letters[codes & 0xFFFF], codes)
+    above = codes >= 0x10000
+    if above.any():
+        codes[above] = [c if chr(c).isalpha() else 0x20 for c in codes[above].tolist()]
     blank = codes == 0x20
     codes = codes[~(blank & np.roll(blank, 1)) | (np.arange(len(codes)) == 0)]
     if len(codes) < 3:

@@ -113,6 +113,12 @@ def test_more_than_64_languages_are_told_apart(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {crc32(lang.encode()): lang for lang in words}
 
 
+def test_emoji_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, "some words", "en") for i in range(4)], "doc_id bigint, text string, lang string")
+    found = predict_languages(spark.createDataFrame([(1, "🙂🙂🙂 🚚"), (2, "some 🙂 words")], "doc_id bigint, text string"), learn_languages(docs)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "und", 2: "en"}
+
+
 def test_near_fingerprints_join_the_same_groups_as_all_pairs(spark):
     draw = random.Random(6)
     bits = [draw.getrandbits(64) for _ in range(150)]
