@@ -63,9 +63,9 @@ def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(keys, "doc_id bigint, key binary")
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
+def _merged(runs: DataFrame) -> DataFrame:
     """One row for each key of several runs."""
-    return reduce(DataFrame.union, runs).groupBy("key").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
+    return runs.groupBy("key").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
 
 
 class LineRuns:
@@ -88,13 +88,17 @@ class LineRuns:
             level.append(run)
             if len(level) < self.fanout:
                 return
-            run = self._write(_merged(level))
+            run = self._write(_merged(reduce(DataFrame.union, level)))
             level.clear()
         self.levels.append([run])
 
+    def rows(self) -> DataFrame:
+        """(key, documents, last): all runs below each other."""
+        return reduce(DataFrame.union, [run for level in self.levels for run in level])
+
     def totals(self) -> DataFrame:
-        """(key, documents, last) over all runs."""
-        return _merged([run for level in self.levels for run in level])
+        """(key, documents, last) with one row for each key."""
+        return self._write(_merged(self.rows()))
 
 
 def _batch_of(docs: DataFrame, batches: int) -> Column:
@@ -113,9 +117,10 @@ def common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     for batch in range(batches):
         own = lines.where(F.col("batch") == batch).select("doc_id", "key")
         runs.add(own)
-        own.join(runs.totals(), "key").where("doc_id < last").select("doc_id", "key").write.parquet(f"{folder}/held-later/{batch}")
+        known = runs.rows()
+        own.join(known, (own["key"] == known["key"]) & (own["doc_id"] < known["last"]), "left_semi").write.parquet(f"{folder}/held-later/{batch}")
     held_later = spark.read.schema("doc_id bigint, key binary").parquet(*[f"{folder}/held-later/{batch}" for batch in range(batches)])
-    return held_later.join(runs.totals().where(F.col("documents") >= min_documents), "key").select("doc_id", "key")
+    return held_later.join(runs.totals().where(F.col("documents") >= min_documents), "key", "left_semi")
 
 
 def drop_common_lines(
