@@ -43,8 +43,8 @@ BORDER = b"\n"
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = (1 << 64) - 1
 _TABLE_BITS = 26
-_WORDS_AT_ONCE = 500_000
-_KNOWN_WORDS = 500_000
+_WORDS_AT_ONCE = 200_000
+_KNOWN_WORDS = 300_000
 # A-Z in lower case, tab as blank, ".,;:!?" and line ends as border.
 _SPELLING = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if b == 9 else 0x0A if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _COUNTED = "size int, print bigint, low bigint, high bigint, count bigint, doc bigint, place bigint"
