@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarewise.operators import audit as _audit
 from tarewise.operators import candidates as _cand
 from tarewise.operators import deadband as _band
 from tarewise.operators import history as _hist
@@ -19,11 +20,14 @@ from tarewise.operators import readings as _read
 from tarewise.operators import reports as _rep
 from tarewise.operators import rules as _rules
 from tarewise.operators import settings as _set
+from tarewise.operators import stays as _stays
 from tarewise.plans import display as _disp
+from tarewise.sources import exports as _exports
 from tarewise.sources import sinks as _sinks
 from tarewise.session import run_dir as _run_dir
 from tarewise.sources.tables import Tables, scan_readings as _scan_readings
 from tarewise.streaming import live as _live
+from tarewise.streaming import silence as _silence
 from tarewise.streaming import stabilize as _steady
 from tarewise.streaming.readings import readings_stream as _readings_stream
 
@@ -202,6 +206,30 @@ def anchor_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _band.anchor_change_counts(_band.stabilize_history(t.readings, _set.scale_config(t.settings)))
 
 
+def truck_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of a truck on a scale over the whole history: when it came and left and what it weighed."""
+    t = _t(spark, data_dir)
+    config = _set.scale_config(t.settings)
+    return _stays.truck_stays(_band.stabilize_history(t.readings, config), config)
+
+
+def branch_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scales of each branch held a truck at the same time, to see where scales are short."""
+    return _stays.branch_occupancy(truck_stays(spark, data_dir))
+
+
+def zero_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a scale's empty weight shifted, so that it can be cleaned or calibrated."""
+    t = _t(spark, data_dir)
+    return _audit.zero_drift(t.readings, _set.scale_config(t.settings))
+
+
+def weight_at_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a branch's scales last read when an assignment was last changed, and who changed it."""
+    t = _t(spark, data_dir)
+    return _audit.weight_at_assignment(t.assignments, t.readings)
+
+
 # --- rules ----------------------------------------------------------------------
 
 
@@ -385,14 +413,51 @@ def scale_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live.read_scale_snapshot(spark, f"{root}/out")
 
 
+def silent_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each scale sent nothing for more than 24 hours, found in the readings stream, and when it came back."""
+    root = _run_dir(spark, "silence-stream")
+    stream = _readings_stream(spark, data_dir, STREAM_FILES_PER_TRIGGER)
+    _live.run_to_end(lambda: _silence.silence_stream(stream, f"{root}/out", f"{root}/checkpoint"))
+    return _silence.read_silences(spark, f"{root}/out")
+
+
 # --- tickets and reports ----------------------------------------------------------------
 
 
+def ticket_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed tickets published as a checked register, faulty ones set aside with their reason; returns both."""
+    root = _run_dir(spark, "ticket-register")
+    tickets = _exports.checked_tickets(_t(spark, data_dir))
+    _exports.publish_register(tickets, root)
+    return _exports.read_register(spark, root, tickets.schema)
+
+
+def tenant_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's own tables written apart from the others'; returns the number of rows of each."""
+    return _exports.export_companies(_t(spark, data_dir), _run_dir(spark, "tenant-export"))
+
+
 def vehicle_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket counts and net weight per company, job and vehicle."""
     return _hist.vehicle_job_totals(_t(spark, data_dir).weighings)
 
 
+def unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed tickets whose net weight is far from what the same vehicle usually carries, to find fraud and errors."""
+    return _audit.unusual_loads(_t(spark, data_dir).weighings)
+
+
+def similar_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of one company that may be registered twice, as their plates are equal or one character apart."""
+    return _audit.similar_plates(_t(spark, data_dir).vehicles)
+
+
+def production_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-weighed tonnage by company, product and quality, with subtotals and a grand total."""
+    t = _t(spark, data_dir)
+    return _rep.production_report(t.weighings, t.jobs, t.products, t.qualities)
+
+
 def duplicate_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job and vehicle pairs with more than one open ticket, which make the screen ambiguous."""
     return _hist.duplicate_open_tickets(_t(spark, data_dir).weighings)

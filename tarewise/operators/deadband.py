@@ -9,7 +9,7 @@ Over a whole history this is a sequential scan: each output depends on the
 last *accepted* reading, which no window frame can express. It is run in
 parallel anyway, exactly, and without giving a busy scale to one task:
 
-1. Readings are cut into chunks by scale and time (a day of one scale). The
+1. Readings are cut into chunks by scale and time (a month of one scale). The
    cut depends on the readings alone, so it is the same on every run and a
    lost task can be repeated at any time.
 2. Each chunk is summarised as a function "incoming anchor -> outgoing
@@ -40,7 +40,9 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 
 from tarewise.sources.schemas import SCALE_KEY
 
-DAY, HOUR = 86400, 3600
+# A scale sends a reading a second at most, so a task holds a month of it with ease;
+# shorter chunks only add summaries.
+HOUR, MONTH = 3600, 30 * 86400
 CHUNKS_PER_SPAN = 256
 # Stands for a NULL weight: it lies outside every band.
 _MISSING = 1 << 61
@@ -227,13 +229,13 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The incoming anchor of each summary of a ``_group``; the first one's is its ``_start``."""
+    """The incoming anchor of each summary of a ``_group``; the first one's is its ``_in``, or else its ``_start``."""
     group, anchor = None, 0
     for batch in batches:
         starts = []
         for row, records in _listed(batch):
             if row["_group"] != group:
-                group, anchor = row["_group"], row["_start"]
+                group, anchor = row["_group"], row.get("_in", row["_start"])
             starts.append(anchor)
             anchor = outgoing(records, anchor, row["_band"])
         yield pa.record_batch([batch.column("_chunk"), pa.array(starts, pa.int64())], names=["_chunk", "_in"])
@@ -255,8 +257,9 @@ def _incoming(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A span is named by its time, as a chunk is.
     spans = in_spans.mapInArrow(_fold, in_spans.schema).withColumn("_chunk", F.col("_group"))
     span_starts = _in_groups(spans, F.struct(F.lit(0).alias("all"), *of_chunk)).mapInArrow(_chain, starts)
-    started = in_spans.drop("_start").join(span_starts.select(F.col("_chunk").alias("_group"), F.col("_in").alias("_start")), "_group")
-    return _in_groups(started, F.col("_group")).mapInArrow(_chain, starts)
+    # With all columns, also those not needed, so that both uses of the summaries share one shuffle.
+    started = in_spans.join(span_starts.select(F.col("_chunk").alias("_group"), "_in"), "_group")
+    return started.sortWithinPartitions("_group", "_chunk").mapInArrow(_chain, starts)
 
 
 # --- whole histories ------------------------------------------------------------------
@@ -285,14 +288,14 @@ def _replay(schema: pa.Schema):
     return run
 
 
-def _time_of(ts: Column, seconds: int) -> Column:
+def time_of(ts: Column, seconds: int) -> Column:
     """Number of the stretch of ``seconds`` that holds a time, free of time zones; a missing time comes first."""
     days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    second = days * DAY + F.hour(ts) * HOUR + F.minute(ts) * 60 + F.second(ts)
+    second = days * 86400 + F.hour(ts) * HOUR + F.minute(ts) * 60 + F.second(ts)
     return F.coalesce(F.floor(second / seconds), F.lit(-(1 << 40)))
 
 
-def stabilize_from(readings: DataFrame, keys: Sequence[str], chunk_seconds: int = DAY) -> DataFrame:
+def stabilize_from(readings: DataFrame, keys: Sequence[str], chunk_seconds: int = MONTH) -> DataFrame:
     """Deadband over sequences that each begin with an anchor of their own.
 
     ``readings`` holds the band and the first anchor of its sequence in
@@ -307,7 +310,7 @@ def stabilize_from(readings: DataFrame, keys: Sequence[str], chunk_seconds: int
         "weight",
         F.coalesce("band", F.lit(_NO_BAND)).cast("bigint").alias("_band"),
         F.greatest(F.coalesce("anchor", F.lit(0)), F.lit(0)).cast("bigint").alias("_start"),
-        F.struct(*keys, _time_of(F.col("ts"), chunk_seconds).alias("time")).alias("_chunk"),
+        F.struct(*keys, time_of(F.col("ts"), chunk_seconds).alias("time")).alias("_chunk"),
     )
     # Copies of a reading are neighbours in this order; the first one stays.
     order = Window.partitionBy("_chunk").orderBy("ts", "reading_id")
@@ -326,7 +329,7 @@ def stabilize_from(readings: DataFrame, keys: Sequence[str], chunk_seconds: int
 
 
 def stabilize_sequence(
-    readings: DataFrame, config: DataFrame, keys: Sequence[str] = SCALE_KEY, chunk_seconds: int = DAY
+    readings: DataFrame, config: DataFrame, keys: Sequence[str] = SCALE_KEY, chunk_seconds: int = MONTH
 ) -> DataFrame:
     """Deadband over whole histories: each accepted reading becomes the next anchor.
 
@@ -341,7 +344,7 @@ def stabilize_sequence(
     return stabilize_from(readings.crossJoin(F.broadcast(config.select("band", "anchor"))), keys, chunk_seconds)
 
 
-def stabilize_history(readings: DataFrame, config: DataFrame, chunk_seconds: int = DAY) -> DataFrame:
+def stabilize_history(readings: DataFrame, config: DataFrame, chunk_seconds: int = MONTH) -> DataFrame:
     """Per-scale deadband over every scale's whole reading history."""
     base = readings.select("reading_id", "company_id", "branch_id", "scale_id", "ts", "weight")
     return stabilize_sequence(base, config, SCALE_KEY, chunk_seconds)

@@ -71,3 +71,24 @@ def lot_close_due(weighings: DataFrame, jobs: DataFrame) -> DataFrame:
         "company_id", "job_id", "lot_to_close", "advance", "lot_size",
         (F.col("advance") - F.col("lot_size")).alias("excess"),
     )
+
+
+def production_report(weighings: DataFrame, jobs: DataFrame, products: DataFrame, qualities: DataFrame) -> DataFrame:
+    """Re-weighed tonnage by company, product and quality (level 3) with subtotals (2, 1) and the grand total (0).
+
+    Covers closed live tickets. Missing companies, products and qualities form groups of their
+    own; only ``level`` tells them from a subtotal. Tickets are summed up by vehicle
+    first, so the subtotals are made from few rows.
+    """
+    keys = ["company_id", "product_id", "quality_id"]
+    closed = weighings.where("deleted = false AND weighing_status >= 2").select("company_id", "job_id", "vehicle_id", "net_weight")
+    known = closed.join(jobs.select("job_id", "product_id", "quality_id"), "job_id", "left")
+    by_vehicle = known.groupBy(*keys, "vehicle_id").agg(F.count("*").alias("tickets"), F.sum("net_weight").alias("net_weight"))
+    summed = by_vehicle.rollup(*keys).agg(
+        (3 - F.bit_count(F.grouping_id())).cast("bigint").alias("level"),
+        F.sum("tickets").alias("tickets"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.coalesce(F.sum("net_weight"), F.lit(0)).alias("net_weight"),
+    )
+    named = summed.where("tickets > 0").join(products, "product_id", "left").join(qualities, "quality_id", "left")
+    return named.select("level", *keys, "product", "quality", "tickets", "vehicles", "net_weight")

@@ -43,6 +43,12 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def latest_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete batch, or None."""
+    folders = (batch_folder(root, b) for b in reversed(started_batches(spark, root)))
+    return next((f for f in folders if _is_complete(spark, f)), None)
+
+
 class Versions:
     """A table that every micro-batch replaces by a new version.
 

@@ -20,10 +20,10 @@ from tarewise import catalog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
 # Jobs whose work includes the deadband scan (Python inside tasks by design).
-DEADBAND_JOBS = {"stabilize_history", "stabilize_shared", "anchor_change_counts", "display_replay", "capture_outcomes_daily"}
+DEADBAND_JOBS = {"stabilize_history", "stabilize_shared", "anchor_change_counts", "display_replay", "capture_outcomes_daily", "truck_stays", "branch_occupancy"}
 # Windows over bounded tables: top-k winners, per-partition offsets.
 BOUNDED_WINDOW_JOBS = {"top_remaining_jobs", "listing_pages"}
-STREAM_JOBS = {"stabilize_stream", "display_stream", "scale_snapshot_stream"}
+STREAM_JOBS = {"stabilize_stream", "display_stream", "scale_snapshot_stream", "silent_scales"}
 
 BATCH_JOBS = sorted(
     n for n in catalog.__all__
