@@ -7,13 +7,16 @@ the Parquet scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarewise.sources.schemas import SCHEMAS
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -39,27 +42,62 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema over all files of a table; files that store a column with different types raise."""
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except (Py4JJavaError, PySparkException) as e:
-        if "CANNOT_MERGE" in str(e):
-            raise SchemaMismatch(f"files of {path} store a column with different types") from e
-        raise
+# Files whose footers were read, by name, time of change and size, and the columns that each form of footer means.
+_footers: dict[tuple[str, int, int], str] = {}
+_columns: dict[str, StructType] = {}
+
+
+def _files(spark: SparkSession, path: str) -> list:
+    """The status of every data file of a table."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, listed, found = len(fs.makeQualified(table).toString()), fs.listFiles(table, True), []
+    while listed.hasNext():
+        status = listed.next()
+        # As Spark does, pass over marker and hidden files and folders.
+        if not re.search(r"/[_.][^/=]*(/|$)", status.getPath().toString()[root:]):
+            found.append(status)
+    return found
+
+
+def check_table(spark: SparkSession, path: str, name: str, declared: StructType) -> None:
+    """Raise unless every file of a table stores every declared column with the declared type.
+
+    Only footers are read, each once as long as its file stays the same.
+    """
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def footer(status) -> tuple[str, str]:
+        file = status.getPath().toString()
+        key = (file, status.getModificationTime(), status.getLen())
+        if key not in _footers:
+            reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, conf))
+            try:
+                _footers[key] = reader.getFileMetaData().getSchema().toString()
+            finally:
+                reader.close()
+        return _footers[key], file
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        forms = dict(pool.map(footer, _files(spark, path)))
+    for form, file in forms.items():
+        if form not in _columns:
+            _columns[form] = spark.read.parquet(file).schema
+        check_schema(name, _columns[form], declared)
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = True) -> DataFrame:
     """Read one base table with its fixed schema.
 
-    With ``verify`` the stored schema (from the Parquet footers, no data read)
-    is compared with the declared one first, so a renamed or retyped column
-    fails loudly instead of reading back as NULL.
+    With ``verify`` the schema of each stored file (from its footer, no data read)
+    is compared with the declared one first, so a column that is renamed, retyped or
+    missing in any file fails loudly instead of reading back as NULL.
     """
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
     if verify:
-        check_schema(name, stored_schema(spark, path), declared)
+        check_table(spark, path, name, declared)
     return spark.read.schema(declared).parquet(path)
 
 

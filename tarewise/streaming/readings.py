@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarewise.sources.schemas import SCHEMAS
-from tarewise.sources.tables import check_schema, stored_schema, table_path
+from tarewise.sources.tables import check_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -36,7 +36,7 @@ def readings_stream(
     """
     declared = SCHEMAS["readings"]
     path = table_path(data_dir, "readings")
-    check_schema("readings", stored_schema(spark, path), declared)
+    check_table(spark, path, "readings", declared)
     reader = spark.readStream.schema(declared).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

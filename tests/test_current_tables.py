@@ -99,3 +99,15 @@ def test_a_ticket_without_tare_passes_the_tare_check(spark):
     vehicles = spark.sql("SELECT 1L company_id, 1L vehicle_id, 15000L truck_tare, 0L trailer_tare, 500L tare_tolerance")
     found = ticket_tare_check(tickets, vehicles, spark.sql("SELECT 1000L min_tare")).collect()
     assert [r["weighing_id"] for r in found] == [2]
+
+
+def test_a_column_missing_from_one_file_raises(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/readings.parquet"
+    readings = Tables(spark, small_dir).readings
+    readings.coalesce(1).write.parquet(path)
+    assert scan_readings(spark, scratch_dir).count() == readings.count()
+    readings.drop("weight").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column weight"):
+        scan_readings(spark, scratch_dir)
+    with pytest.raises(SchemaMismatch, match="missing column weight"):
+        readings_stream(spark, scratch_dir)
