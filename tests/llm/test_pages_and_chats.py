@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 from hashlib import sha256
 
 import pytest
@@ -38,6 +39,20 @@ def test_parts_that_hold_the_article_are_kept(name):
     assert article_text(f"<main><article>Text</article>{comments}</main>") == "Text"
 
 
+@pytest.mark.parametrize(
+    "piece", ["<a b ", "<a b='", "<a b=\"'", "<p class=\"x>", "<div>", "<nav>", "<nav><article>", "</x><div>", "<script", "<script>", "<!-- ", "<!", "<nav><main></main>", "< <"]
+)
+def test_long_broken_pages_are_read_in_seconds(piece):
+    began = time.process_time()
+    lines_of("<article>Text</article>" + piece * (1_000_000 // len(piece)))
+    lines_of(piece * (500_000 // len(piece)) + "</y>" * 100_000 + "<article>Text</article>\"")
+    assert time.process_time() - began < 30
+
+
+def test_a_quote_that_is_never_closed_costs_no_text():
+    assert lines_of("<article><p class=\"a>One</p><p>Two</p></article>") == [(True, "One"), (True, "Two")]
+
+
 def test_figures_and_formulas_keep_their_text():
     table = "<figure class='wp-block-table'><table><tr><td>1<td>2</table><figcaption>Sizes</figcaption></figure>"
     formula = "<p>Where <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds</p>"
