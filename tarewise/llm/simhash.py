@@ -55,15 +55,20 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, bits): the fingerprint of every text as a bigint."""
+    """(doc_id, text_hash, bits): the fingerprint of every text as a bigint, and a hash that tells rows with equal ids apart."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [simhash(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "bits"])
+            found = [simhash(t.as_py(), shingle) for t in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.int64())], names=["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(bits, "doc_id bigint, bits bigint")
+    texts = docs.select(F.col(id_col).cast("bigint"), _text_hash(text_col), F.col(text_col).cast("string"))
+    return texts.mapInArrow(bits, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def _tile(bits: Column, segments: int, radius: int) -> Column:
@@ -178,7 +183,7 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """(doc_id, bits, component_id) of every document: the smallest id of those it is joined with, itself included."""
+    """(doc_id, text_hash, bits, component_id) of every document: the smallest id of those it is joined with, itself included."""
     shared_dir(docs.sparkSession)
     prints = with_fingerprints(docs, shingle, id_col, text_col).checkpoint()
     groups = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
@@ -186,23 +191,28 @@ def near_duplicates(
     rooted = groups.join(joined, groups.bits == joined.node, "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(least, "root").select("bits", "component_id")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(named, "bits").select("doc_id", "text_hash", "bits", "component_id")
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One document of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Of several rows with that id one stays. Documents without an id
+    Of several rows of the group with that id one stays. Documents without an id
     are kept.
     """
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    gone = found.where("doc_id > component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
-    if found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    copies = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    numbered = kept.select(F.struct("*").alias("row"), copies.alias("copy"), F.col(id_col).isNull().alias("nameless"))
-    return numbered.where("copy = 1 OR nameless").select("row.*")
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("doc_id IS NOT NULL")
+    gone = found.where("doc_id > component_id")
+    repeated = not found.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if repeated:
+        own = found.where("doc_id = component_id")
+        first = own.groupBy("doc_id").agg(F.min("text_hash").alias("first"))
+        gone = gone.union(own.join(first, "doc_id").where("text_hash > first").select(*gone.columns))
+    hashed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("doc_id"), _text_hash(text_col).alias("text_hash"))
+    kept = hashed.join(gone.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"], "left_anti")
+    if repeated:
+        copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("text_hash"))
+        kept = kept.where("doc_id IS NULL").union(kept.where("doc_id IS NOT NULL").withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

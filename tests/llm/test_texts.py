@@ -150,3 +150,10 @@ def test_near_duplicates_of_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 8, 9]
     assert keep_first(no_documents(spark)).count() == 0
+
+
+def test_different_texts_with_one_id_are_told_apart(spark):
+    one, other = "a text of its own that two rows hold", "quite another text under the id of a copy"
+    rows = [(1, one), (6, one), (6, other), (6, other), (7, one), (8, "third text"), (8, "third text")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, one), (6, other), (8, "third text")]
