@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 SAMPLE_ROWS = 500
+SAMPLE_RUNS = 2
+LEAST_SECONDS = 0.01
 
 
 class Rule(NamedTuple):
@@ -90,18 +93,30 @@ def rejected_by(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def ordered_rules(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second on the first ``sample_rows`` documents, best first."""
+    """``rules`` by rejections per second on the first ``sample_rows`` documents, best first.
+
+    A rule's own time is what it takes beyond a rule that does nothing, the shortest of
+    several runs, to the nearest power of two, so that chance rarely changes the order.
+    """
     sample = docs.select(F.col(text_col).cast("string").alias("text")).take(sample_rows)
     if not sample:
         return list(rules)
     rows = docs.sparkSession.createDataFrame(sample, "text string").coalesce(1)
+
+    def tried(rule: Rule) -> tuple[int, float]:
+        counted = rows.agg(F.count_if(rejected_by(F.col("text"), [rule]).isNotNull()))
+        rejected, times = counted.first()[0], []  # compiles
+        for _ in range(SAMPLE_RUNS):
+            began = time.perf_counter()
+            counted.first()
+            times.append(time.perf_counter() - began)
+        return rejected, min(times)
+
+    idle = tried(Rule("none", lambda text, words: F.size(words) < 0))[1]
     worth: dict[str, float] = {}
     for rule in rules:
-        tried = rows.agg(F.count_if(rejected_by(F.col("text"), [rule]).isNotNull()))
-        tried.first()  # compiles
-        began = time.perf_counter()
-        rejected = tried.first()[0]
-        worth[rule.name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = tried(rule)
+        worth[rule.name] = rejected / 2.0 ** round(log2(max(seconds - idle, LEAST_SECONDS)))
     return sorted(rules, key=lambda r: -worth[r.name])
 
 
@@ -111,7 +126,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + RULES, text_
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document, whether it is kept, and the rule that rejects it."""
+    """Word, symbol and repetition counts of every document, and whether it is kept."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
     counts = let(
@@ -122,7 +137,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             symbols(text).cast("bigint").alias("n_symbols"),
             repeated_lines(text).cast("bigint").alias("n_dup_lines"),
             repeated_words(w).cast("bigint").alias("n_repeat_words"),
-            F.coalesce(*[F.when(r.rejects(text, w), F.lit(r.name)) for r in ordered_rules(docs, RULES)]).alias("rejected_by"),
+            F.coalesce(*[F.when(r.rejects(text, w), True) for r in ordered_rules(docs, RULES)], F.lit(False)).alias("rejected"),
         ),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
@@ -130,5 +145,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         docs.select("doc_id", counts.alias("counts"))
         .select("doc_id", "counts.*")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("rejected"))
+        .drop("rejected")
     )
