@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 from math import inf
 
 import numpy as np
@@ -31,7 +32,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 _BORDER = "\0"
 _CHARS_AT_ONCE = 400_000
-_CACHED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 5_000
+_CACHED_WORDS = 500_000
+_CACHED_PAIRS = 300_000
 
 
 def model_path(path: str | None = None) -> str:
@@ -66,8 +69,6 @@ class Vocabulary:
             raise ValueError("the vocabulary has pieces that span words")
         self.ranks = {i: -model.get_score(i) for i in plain}
         self.bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.written = {i: p.replace(BLANK, " ").encode() for i, p in self.texts.items()}
-        self.written |= {i: bytes([b]) for b, i in enumerate(self.bytes_)}
         self.depth = max(map(len, self.ids))
         self.table = np.zeros((len(plain), self.depth), np.int64)
         for row, i in enumerate(plain):
@@ -117,6 +118,8 @@ class Vocabulary:
                 i += 1
             else:
                 j += 1
+        if len(self.follows) >= _CACHED_PAIRS:
+            self.follows.clear()
         self.follows[left, right] = result
         return result
 
@@ -149,8 +152,20 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
         text = _BORDER.join(words) + _BORDER
-        starts, ends, pieces = (x.tolist() for x in self.occurrences(np.frombuffer(text.encode("utf-32-le"), "<u4")))
-        edge, n_edges, begin, found = 0, len(ends), 0, []
+        starts, ends, pieces = self.occurrences(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        found, begin, edge = [], 0, 0
+        # The edges of a few words at a time become Python numbers.
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[at : at + _WORDS_AT_ONCE]
+            end = begin + sum(map(len, some)) + len(some)
+            last = int(np.searchsorted(ends, end))
+            found += self._relax(some, begin, *(x[edge:last].tolist() for x in (starts, ends, pieces)))
+            begin, edge = end, last
+        return found
+
+    def _relax(self, words: list[str], begin: int, starts: list[int], ends: list[int], pieces: list[int]) -> list[bytes]:
+        """The ids of words that stand in the text from ``begin`` on, from the edges that end in them."""
+        edge, n_edges, found = 0, len(ends), []
         for word in words:
             # For each prefix: its last piece (None at the start and after bytes) and where that piece begins.
             last: list[int | None] = [None] * (len(word) + 1)
@@ -173,32 +188,54 @@ class Vocabulary:
         return found
 
 
+class _Numbers(dict):
+    """Numbers new words in the order in which they come."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class PieceEncoder:
-    """Encodes and decodes texts; keeps the ids of words it has met."""
+    """Encodes texts; keeps the ids of words it has met."""
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        self.known: dict[str, bytes] = {}
         self.words = re.compile(f"{BLANK}+[^{BLANK}{_BORDER}]*|[^{BLANK}{_BORDER}]+|{_BORDER}").findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.ids = _Numbers({_BORDER: 0}), [array("I", [self.vocabulary.bytes_[0]]).tobytes()]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        self.known[_BORDER] = array("I", [self.vocabulary.bytes_[0]]).tobytes()
-        cut = [self.words((BLANK + t).replace(" ", BLANK)) if t else [] for t in texts]
+        """The ids of each text. All words that are new to it are looked up together."""
+        if len(self.ids) > _CACHED_WORDS:
+            self._forget()
+        number = self.numbers.__getitem__
+        cut = [array("I", map(number, self.words((BLANK + t).replace(" ", BLANK)))) if t else () for t in texts]
         new, size = [], 0
-        for word in {w for words in cut for w in words} - self.known.keys():
+        for word in list(islice(self.numbers, len(self.ids), None)):
             new.append(word)
             size += len(word) + 1
             if size > _CHARS_AT_ONCE:
-                self.known.update(zip(new, self.vocabulary.encode_words(new), strict=True))
+                self.ids += self.vocabulary.encode_words(new)
                 new, size = [], 0
         if new:
-            self.known.update(zip(new, self.vocabulary.encode_words(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+            self.ids += self.vocabulary.encode_words(new)
+        return [b"".join(map(self.ids.__getitem__, numbers)) for numbers in cut]
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.vocabulary.written.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
+
+def written_pieces(path: str) -> dict[int, bytes]:
+    """The bytes that each id of a model stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    texts = {i: model.id_to_piece(i) for i in range(model.get_piece_size())}
+    return {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in texts.items()}
+
+
+def decode(ids: bytes, written: dict[int, bytes]) -> str:
+    return b"".join(map(written.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,9 +245,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                rows = batch.slice(at, 2000)
-                yield pa.record_batch([rows.column(0), pa.array(encoder.encode(rows.column(1).to_pylist()), pa.binary())], names=["doc_id", "ids"])
+            yield pa.record_batch([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(encoded, "doc_id bigint, ids binary")
 
@@ -220,11 +255,11 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = model_path(model)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = PieceEncoder(path).decode
+        written = written_pieces(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 rows = batch.slice(at, 2000)
-                texts = pa.array([decode(ids.as_py()) for ids in rows.column(1)], pa.string())
+                texts = pa.array([decode(ids.as_py(), written) for ids in rows.column(1)], pa.string())
                 yield pa.record_batch([rows.column(0), rows.column(1), texts], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, ids binary, text string")

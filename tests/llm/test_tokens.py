@@ -11,7 +11,7 @@ import pytest
 
 from tarewise.llm.encoding import TextEncoder, vocabulary_path
 from tarewise.llm.packing import TIERS, fill_windows, pack_documents
-from tarewise.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, model_path
+from tarewise.llm.pieces import PieceEncoder, decode, decode_pieces, encode_pieces, model_path, written_pieces
 from tarewise.llm.token_files import read_token_files, with_checksums, write_token_files
 from tests.llm.frames import ODD, no_documents, odd_documents
 
@@ -50,7 +50,7 @@ def test_pieces_equal_the_library_and_decode_to_the_text():
     texts = [t or "" for _, t in ODD] + _random_texts(500) + ["aaaa aaaaaaa", "  a  b   c", "\0x"]
     found = encoder.encode(texts)
     assert [array("I", x).tolist() for x in found] == SentencePieceProcessor(model_file=model_path()).encode(texts)
-    assert [encoder.decode(x) for x in found] == texts
+    assert [decode(x, written_pieces(model_path())) for x in found] == texts
 
 
 def test_pieces_of_odd_rows(spark):
