@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 _BORDER = "\0"
-_CHARS_AT_ONCE = 400_000
-_WORDS_AT_ONCE = 5_000
-_CACHED_WORDS = 500_000
+_TEXTS_AT_ONCE = 5_000
+_CHARS_AT_ONCE = 500_000
+_CACHED_WORDS = 400_000
 _CACHED_PAIRS = 300_000
 
 
@@ -46,12 +46,18 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """The positions of ``codes`` in order of the ``depth`` codes that begin there."""
     rank = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1
     known = 1
-    while known < depth:
-        later = np.zeros(len(rank), np.int64)
-        later[: len(rank) - known] = rank[known:]
-        rank = np.unique(rank * (rank.max() + 1) + later, return_inverse=True)[1].astype(np.int64) + 1
-        known *= 2
-    return np.argsort(rank, kind="stable")
+    while True:
+        # As many ranks side by side as a number holds.
+        bits = int(rank.max()).bit_length()
+        beside = min(63 // bits, -(-depth // known))
+        key = np.zeros(len(rank), np.int64)
+        for k in range(beside):
+            key <<= bits
+            key[: max(0, len(rank) - k * known)] += rank[k * known :]
+        known *= beside
+        if known >= depth:
+            return np.argsort(key, kind="stable")
+        rank = np.unique(key, return_inverse=True)[1].astype(np.int64) + 1
 
 
 class Vocabulary:
@@ -149,42 +155,41 @@ class Vocabulary:
         by_end = np.lexsort((starts, ends))
         return starts[by_end], ends[by_end], self.plain[row[by_end]]
 
+    def can_follow_all(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`can_follow` for pairs of pieces; each different pair is looked up once."""
+        pairs, at = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        known = map(self.can_follow, (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
+        return np.fromiter(known, bool, len(pairs))[at]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
         text = _BORDER.join(words) + _BORDER
         starts, ends, pieces = self.occurrences(np.frombuffer(text.encode("utf-32-le"), "<u4"))
-        found, begin, edge = [], 0, 0
-        # The edges of a few words at a time become Python numbers.
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[at : at + _WORDS_AT_ONCE]
-            end = begin + sum(map(len, some)) + len(some)
-            last = int(np.searchsorted(ends, end))
-            found += self._relax(some, begin, *(x[edge:last].tolist() for x in (starts, ends, pieces)))
-            begin, edge = end, last
-        return found
-
-    def _relax(self, words: list[str], begin: int, starts: list[int], ends: list[int], pieces: list[int]) -> list[bytes]:
-        """The ids of words that stand in the text from ``begin`` on, from the edges that end in them."""
-        edge, n_edges, found = 0, len(ends), []
-        for word in words:
-            # For each prefix: its last piece (None at the start and after bytes) and where that piece begins.
-            last: list[int | None] = [None] * (len(word) + 1)
-            back = [0] * (len(word) + 1)
-            for at in range(1, len(word) + 1):
-                back[at] = at - 1
-                while edge < n_edges and ends[edge] <= begin + at:
-                    start = starts[edge] - begin
-                    if last[at] is None and (last[start] is None or self.can_follow(last[start], pieces[edge])):
-                        last[at], back[at] = pieces[edge], start
-                    edge += 1
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        begins = np.cumsum(sizes) - sizes
+        # For each place: the last piece of the prefix that ends there (-1 at a word's start and after bytes) and where it begins.
+        last, back = np.full(len(text), -1, np.int32), np.arange(-1, len(text) - 1, dtype=np.int32)
+        # All words at once, prefix by prefix.
+        length = ends - np.repeat(begins, sizes)[ends]
+        order = np.argsort(length, kind="stable")
+        for edges in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
+            before = last[starts[edges]]
+            fits = before < 0
+            others = np.flatnonzero(~fits)
+            fits[others] = self.can_follow_all(before[others], pieces[edges[others]])
+            # Of several edges to one place the first, and so the longest, counts: it is written last.
+            chosen = edges[fits][::-1]
+            last[ends[chosen]], back[ends[chosen]] = pieces[chosen], starts[chosen]
+        found, last, back = [], last.tolist(), back.tolist()
+        for word, begin in zip(words, begins.tolist(), strict=True):
             ids: list[int] = []
-            at = len(word)
-            while at:
+            at = begin + len(word)
+            while at > begin:
                 piece = last[at]
-                ids += [piece] if piece is not None else [self.bytes_[b] for b in reversed(word[at - 1].encode())]
+                ids += [piece] if piece >= 0 else [self.bytes_[b] for b in reversed(text[at - 1].encode())]
                 at = back[at]
-            found.append(array("I", reversed(ids)).tobytes())
-            begin += len(word) + 1
+            ids.reverse()
+            found.append(array("I", ids).tobytes())
         return found
 
 
@@ -238,16 +243,23 @@ def decode(ids: bytes, written: dict[int, bytes]) -> str:
     return b"".join(map(written.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids): the ids of every text as little-endian unsigned 32-bit integers."""
+def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+    """(doc_id, ids): the ids of every text as little-endian unsigned 32-bit integers; ``with_text`` adds what they decode to."""
     path = model_path(model)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
+        encoder, written = PieceEncoder(path), written_pieces(path)
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())], names=["doc_id", "ids"])
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                rows = batch.slice(at, _TEXTS_AT_ONCE)
+                ids = encoder.encode(rows.column(1).to_pylist())
+                columns = {"doc_id": rows.column(0), "ids": pa.array(ids, pa.binary())}
+                if with_text:
+                    columns["text"] = pa.array((decode(x, written) for x in ids), pa.string())
+                yield pa.record_batch(columns)
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(encoded, "doc_id bigint, ids binary")
+    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
+    return rows.mapInArrow(encoded, "doc_id bigint, ids binary" + ", text string" * with_text)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -267,7 +279,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of pieces and the checksums of its ids and of the decoded text."""
-    decoded = decode_pieces(encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    decoded = encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=True)
     return decoded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_pieces"),
