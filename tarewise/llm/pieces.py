@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from math import inf
 
@@ -32,9 +33,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 _BORDER = "\0"
 _TEXTS_AT_ONCE = 5_000
-_CHARS_AT_ONCE = 500_000
+_CHARS_AT_ONCE = 1_000_000
 _CACHED_WORDS = 400_000
-_CACHED_PAIRS = 300_000
+_CACHED_PAIRS = 800_000
 
 
 def model_path(path: str | None = None) -> str:
@@ -76,13 +77,13 @@ class Vocabulary:
         self.ranks = {i: -model.get_score(i) for i in plain}
         self.bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.depth = max(map(len, self.ids))
-        self.table = np.zeros((len(plain), self.depth), np.int64)
+        self.table = np.zeros((len(plain), self.depth), np.int32)
         for row, i in enumerate(plain):
             self.table[row, : len(self.texts[i])] = [ord(c) for c in self.texts[i]]
         self.lengths = (self.table > 0).sum(1)
         self.plain = np.array(plain)
         self.edges_of: dict[int, tuple[list, list]] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
 
     def _growth(self, piece: int) -> tuple[list, list]:
         """How the first and the last symbol of a piece grow while it is merged: (text, when it is merged on)."""
@@ -103,12 +104,12 @@ class Vocabulary:
         found = self.edges_of[piece] = ([*first, (symbols[0], inf)], [*last, (symbols[-1], inf)])
         return found
 
-    def can_follow(self, left: int, right: int) -> bool:
-        """Whether encoding the two pieces' joined text gives these two pieces."""
-        known = self.follows.get((left, right))
+    def can_follow(self, pair: int) -> bool:
+        """Whether encoding two pieces' joined text gives these two pieces; ``pair`` holds their ids in 32 bits each."""
+        known = self.follows.get(pair)
         if known is not None:
             return known
-        ends, begins = self._growth(left)[1], self._growth(right)[0]
+        ends, begins = self._growth(pair >> 32)[1], self._growth(pair & 0xFFFFFFFF)[0]
         i = j = 0
         result = True
         while True:
@@ -126,28 +127,33 @@ class Vocabulary:
                 j += 1
         if len(self.follows) >= _CACHED_PAIRS:
             self.follows.clear()
-        self.follows[left, right] = result
+        self.follows[pair] = result
         return result
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, piece) of every piece in the text, in order of their ends."""
         order = suffix_array(codes, self.depth)
-        padded = np.append(codes, np.zeros(self.depth, codes.dtype)).astype(np.int64)
-        places, rows = np.arange(self.depth), np.arange(len(self.table))
-        inside = places < self.lengths[:, None]
+        padded = np.append(codes, np.zeros(self.depth, codes.dtype)).astype(np.int32)
+        places = np.arange(self.depth)
 
-        def search(after: bool) -> np.ndarray:
-            low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(order))
+        def search(rows: np.ndarray, low: np.ndarray, after: bool) -> np.ndarray:
+            table, inside = self.table[rows], places < self.lengths[rows, None]
+            low, high, each = low.copy(), np.full(len(rows), len(order)), np.arange(len(rows))
             while (low < high).any():
                 middle = np.minimum((low + high) // 2, len(order) - 1)
-                differ = np.where(inside, padded[order[middle][:, None] + places] - self.table, 0)
-                at = (differ != 0).argmax(1)
-                sign = differ[rows, at]
+                differ = np.where(inside, padded[order[middle][:, None] + places] - table, 0)
+                sign = differ[each, (differ != 0).argmax(1)]
                 right = (sign <= 0 if after else sign < 0) & (low < high)
                 low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
             return low
 
-        first, end = search(False), search(True)
+        rows = np.arange(len(self.table))
+        first = search(rows, np.zeros(len(rows), np.int64), False)
+        # Most pieces don't occur: the suffix found begins with something else.
+        begun = padded[order[np.minimum(first, len(order) - 1)][:, None] + places]
+        occur = np.flatnonzero(((begun == self.table) | (places >= self.lengths[:, None])).all(1))
+        end = first.copy()
+        end[occur] = search(occur, first[occur], True)
         counts = end - first
         hits = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         starts, row = order[hits], np.repeat(rows, counts)
@@ -158,8 +164,7 @@ class Vocabulary:
     def can_follow_all(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """:meth:`can_follow` for pairs of pieces; each different pair is looked up once."""
         pairs, at = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        known = map(self.can_follow, (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
-        return np.fromiter(known, bool, len(pairs))[at]
+        return np.fromiter(map(self.can_follow, pairs.tolist()), bool, len(pairs))[at]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
@@ -230,6 +235,13 @@ class PieceEncoder:
         return [b"".join(map(self.ids.__getitem__, numbers)) for numbers in cut]
 
 
+@lru_cache(1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """The encoder of this worker, which later tasks go on with."""
+    return PieceEncoder(path)
+
+
+@lru_cache(1)
 def written_pieces(path: str) -> dict[int, bytes]:
     """The bytes that each id of a model stands for."""
     from sentencepiece import SentencePieceProcessor
@@ -248,7 +260,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     path = model_path(model)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = PieceEncoder(path), written_pieces(path)
+        encoder, written = shared_encoder(path), written_pieces(path)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(at, _TEXTS_AT_ONCE)
