@@ -1,9 +1,10 @@
 """Token ids of whole texts, with the ``tokenizers`` library inside Spark tasks.
 
 Most running words of a corpus repeat, so for vocabularies that drop white
-space each distinct chunk of text between blanks is encoded once per task and
-its ids are looked up afterwards. The ids are those of ``Tokenizer.encode`` on
-the whole text.
+space each distinct chunk of text between blanks is encoded once and its ids are
+looked up afterwards. A worker keeps its encoder, and with it the chunks it
+knows, for its next tasks. The ids are those of ``Tokenizer.encode`` on the
+whole text.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ import os
 import re
 from array import array
 from collections.abc import Sequence
+from functools import lru_cache
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Printable ASCII and Latin letters below U+0250: already composed, without white space.
 _PLAIN = re.compile("[!-~¡-¬®-ɏ]+")
-_CACHED_WORDS = 1_500_000
+# Chunks in the younger half of the cache; about 180 MB a worker in all.
+_CACHED_CHUNKS = 600_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -46,7 +49,11 @@ class _Words(dict):
 
 
 class _Chunks(dict):
-    """Ids of each chunk between blanks, filled on demand."""
+    """Ids of each chunk between blanks, filled on demand.
+
+    A full cache becomes the older half of a new one, which takes over the chunks
+    that are used again. So frequent chunks stay and rare ones go.
+    """
 
     def __init__(self, tokenizer, spec: dict):
         import regex
@@ -56,9 +63,20 @@ class _Chunks(dict):
         self.find = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("|".join(special) or "(?!)").search
+        self.older: dict[str, bytes] = {}
+
+    def trim(self) -> None:
+        """Drop the chunks not used for long, once the cache is full."""
+        if len(self) > _CACHED_CHUNKS:
+            self.older = dict(self)
+            self.clear()
+            self.words.clear()
 
     def __missing__(self, chunk: str) -> bytes:
-        if _PLAIN.fullmatch(chunk) and not self.special(chunk):
+        known = self.older.pop(chunk, None)
+        if known is not None:
+            ids = known
+        elif _PLAIN.fullmatch(chunk) and not self.special(chunk):
             ids = b"".join(map(self.words.__getitem__, self.find(chunk.lower())))
         else:
             ids = array("I", self.encode(chunk, add_special_tokens=False).ids).tobytes()
@@ -81,7 +99,7 @@ def _drops_blanks(spec: dict) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; one instance per task."""
+    """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -98,8 +116,12 @@ class TextEncoder:
         if self.chunks is None:
             found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
             return [array("I", e.ids).tobytes() for e in found]
-        if len(self.chunks) > _CACHED_WORDS:
-            self.chunks.clear()
-            self.chunks.words.clear()
+        self.chunks.trim()
         ids = self.chunks.__getitem__
         return [b"".join(map(ids, t.replace("\n", " ").split(" "))) if t else b"" for t in texts]
+
+
+@lru_cache(1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder for the vocabulary at ``path``, kept for the next tasks of the same worker."""
+    return TextEncoder(path)

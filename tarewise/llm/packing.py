@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarewise.llm.encoding import TextEncoder, vocabulary_path
+from tarewise.llm.encoding import text_encoder, vocabulary_path
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
@@ -117,7 +117,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(path)
+        encode = text_encoder(path)
         first_id = TaskContext.get().partitionId() << 33
         made: Counter = Counter()
         steps: dict[int, int] = {}

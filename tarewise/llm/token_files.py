@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarewise.llm.encoding import TextEncoder, vocabulary_path
+from tarewise.llm.encoding import text_encoder, vocabulary_path
 from tarewise.session import run_dir
 
 END_ID = 1
@@ -53,7 +53,7 @@ def write_token_files(
     path, end = vocabulary_path(tokenizer), end_id.to_bytes(4, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = TextEncoder(path), TaskContext.get().partitionId(), 0
+        encode, part, start = text_encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)

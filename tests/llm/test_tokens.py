@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import zlib
 from array import array
 
+import pyarrow.parquet as pq
 import pytest
 
+from tarewise.llm import encoding
 from tarewise.llm.encoding import TextEncoder, vocabulary_path
 from tarewise.llm.packing import TIERS, fill_windows, pack_documents
 from tarewise.llm.pieces import PieceEncoder, decode, decode_pieces, encode_pieces, model_path, written_pieces
@@ -34,6 +37,12 @@ def test_word_ids_equal_the_library():
     assert [array("I", x).tolist() for x in TextEncoder(vocabulary_path())(texts)] == [_ids(t) for t in texts]
 
 
+def test_word_ids_stay_the_same_while_the_cache_is_trimmed(monkeypatch):
+    monkeypatch.setattr(encoding, "_CACHED_CHUNKS", 20)
+    encode, texts = TextEncoder(vocabulary_path()), [t for _, t in ODD] + _random_texts(300)
+    assert [array("I", encode([t])[0]).tolist() for t in texts + texts] == [_ids(t) for t in texts + texts]
+
+
 def test_other_vocabularies_are_encoded_whole():
     from tokenizers import Tokenizer
 
@@ -89,6 +98,22 @@ def test_packed_pieces_give_the_documents_back(spark):
     assert pack_documents(no_documents(spark)).count() == 0
 
 
+def test_token_files_allow_selective_reads(spark, scratch_dir):
+    rows = [(i, f"word{i % 50} " * 40) for i in range(5000)]
+    write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), f"{scratch_dir}/selective")
+    for file in glob.glob(f"{scratch_dir}/selective/*.parquet"):
+        footer = pq.ParquetFile(file).metadata
+        for group in range(footer.num_row_groups):
+            columns = {c.path_in_schema.split(".")[0]: c for c in map(footer.row_group(group).column, range(footer.num_columns))}
+            assert all(c.has_column_index and c.has_offset_index for c in columns.values())
+            assert "RLE_DICTIONARY" in columns["tokens"].encodings
+            for name in ("doc_id", "part_start", "n_tokens"):
+                assert "DELTA_BINARY_PACKED" in columns[name].encodings
+            assert columns["doc_id"].statistics.has_min_max
+    ids = read_token_files(spark, f"{scratch_dir}/selective").where("doc_id BETWEEN 100 AND 102")
+    assert sorted(r["doc_id"] for r in ids.collect()) == [100, 101, 102]
+
+
 def test_token_files_hold_all_ids_in_order(spark, scratch_dir):
     write_token_files(odd_documents(spark), f"{scratch_dir}/tokens")
     rows = with_checksums(read_token_files(spark, f"{scratch_dir}/tokens")).orderBy("start").collect()
