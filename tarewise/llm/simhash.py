@@ -38,6 +38,7 @@ from tarewise.session import shared_dir
 SHINGLE = 3
 RADIUS = 2
 SEGMENTS = 8
+BLOCK = 10_000
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -134,15 +135,46 @@ def tile_links(tiles: np.ndarray, bits: np.ndarray, own: np.ndarray, radius: int
     return a, b
 
 
-def near_fingerprints(distinct: DataFrame, radius: int = RADIUS, segments: int = SEGMENTS) -> DataFrame:
+def _cut_tiles(tiled: DataFrame, homes: DataFrame, visits: Column, n_visits: int, block: int) -> DataFrame:
+    """``tiled`` with each large tile replaced by tiles for all pairs of its blocks.
+
+    One block holds fingerprints of the tile, the other those that visit it, both
+    dealt by hash. The fingerprints of other blocks visit too. New tiles are
+    numbered by hash: should two share a number, they are merely compared as one.
+    """
+    seen = homes.select("home", "n", F.explode(visits).alias("step")).groupBy((F.col("home") + F.col("step")).alias("tile"))
+    sizes = seen.agg(F.sum(F.when(F.col("step") == 0, F.col("n")).otherwise(0)).alias("owners"), F.sum("n").alias("all"))
+    large = sizes.select(
+        "tile",
+        F.greatest(F.ceil(F.col("owners") / block), F.lit(1)).alias("lefts"),
+        F.ceil(F.col("all") / (block * n_visits)).alias("rights"),
+    ).where("lefts > 1 OR rights > 1")
+    placed = tiled.join(large, "tile", "left").withColumn("h", F.xxhash64("bits"))
+    left, right = F.pmod("h", F.col("lefts")), F.pmod("h", F.col("rights"))
+
+    def place(i: Column, k: Column, own: bool) -> Column:
+        return F.struct(F.xxhash64("tile", i, k).alias("tile"), F.lit(own).alias("own"))
+
+    as_owner = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("rights") - 1), lambda k: place(left, k, True))
+    elsewhere = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("lefts") - 1), lambda i: ~F.col("own") | (i != left))
+    as_visitor = F.transform(elsewhere, lambda i: place(i, right, False))
+    places = F.when(F.col("lefts").isNull(), F.array(F.struct("tile", "own"))).when(F.col("own"), F.concat(as_owner, as_visitor)).otherwise(as_visitor)
+    return placed.select("bits", F.explode(places).alias("place")).select("place.tile", "bits", "place.own")
+
+
+def near_fingerprints(distinct: DataFrame, radius: int = RADIUS, segments: int = SEGMENTS, block: int = BLOCK) -> DataFrame:
     """Links (a, b) between the distinct fingerprints in column ``bits`` that join all those within ``radius`` bits."""
     if 64 % segments:
         raise ValueError("segments must divide 64")
     if (64 // segments + 2 * radius + 1) ** segments >= 1 << 63:
         raise ValueError("segments or radius too large for a 64-bit tile number")
-    visits = F.array(*[F.lit(s).cast("bigint") for s in tile_steps(segments, radius)])
+    steps = tile_steps(segments, radius)
+    visits = F.array(*[F.lit(s).cast("bigint") for s in steps])
     tiled = distinct.select("bits", _tile(F.col("bits"), segments, radius).alias("home"), F.explode(visits).alias("step"))
     tiled = tiled.select((F.col("home") + F.col("step")).alias("tile"), "bits", (F.col("step") == 0).alias("own"))
+    homes = distinct.groupBy(_tile(F.col("bits"), segments, radius).alias("home")).agg(F.count("*").alias("n"))
+    if (homes.agg(F.max("n")).first()[0] or 0) > block:
+        tiled = _cut_tiles(tiled, homes, visits, len(steps), block)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

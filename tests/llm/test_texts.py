@@ -8,14 +8,16 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tarewise.llm.components import components
 from tarewise.llm.expressions import words_of
 from tarewise.llm.fingerprints import edited_paragraphs, fingerprint, likeness
 from tarewise.llm.language import learn_languages, predict_languages
-from tarewise.llm.quality import BASE_RULES, RULES, keep_good, ordered_rules, repeated_words
-from tarewise.llm.simhash import keep_first, near_duplicates, near_fingerprints, simhash
+from tarewise.llm.quality import BASE_RULES, RULES, keep_good, ordered_rules, quality_report, repeated_words
+from tarewise.llm.simhash import BLOCK, keep_first, near_duplicates, near_fingerprints, simhash
 from tarewise.llm.toxicity import Scorer, fit, keep_civil, with_toxicity
 from tests.llm.frames import ODD, no_documents, odd_documents
 
@@ -45,6 +47,23 @@ def test_quality_rules_keep_columns_and_give_one_verdict_in_any_order(spark):
     assert keep_good(docs.where("false")).count() == 0
 
 
+def test_quality_counts_equal_a_loop(spark, scratch_dir):
+    draw = random.Random(2)
+    parts = ["one", "two ", " ", "\n", "\n", "#", "é|", "\x85", "\t", "日本 ", "a b c d e "]
+    rows = dict(enumerate(["".join(draw.choice(parts) for _ in range(draw.randrange(50))) for _ in range(150)] + [t for _, t in ODD]))
+    spark.createDataFrame(list(rows.items()), "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = quality_report(spark, scratch_dir).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        text = rows[r["doc_id"]] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), _covered(words))
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected
+        assert r["base_failed"] == (len(words) < 10 or 100 * _covered(words) > 20 * len(words))
+        assert not (r["base_failed"] and r["kept"])
+
+
 def test_fingerprints_find_equal_texts_and_edits(spark):
     text = "\n".join(f"Paragraph {i}, with its own words {i * 7}." for i in range(9))
     edited = text.replace("Paragraph 4", "Another beginning")
@@ -119,12 +138,26 @@ def test_emoji_are_no_letters(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "und", 2: "en"}
 
 
-def test_near_fingerprints_join_the_same_groups_as_all_pairs(spark):
+def test_simhash_equals_a_count_bit_by_bit():
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice(["Ab", "c", "É", "d\te", "日本"]) for _ in range(draw.randrange(40))) for _ in range(60)] + [t for _, t in ODD if len(t or "") < 1000]
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        shingles = [words[i : i + 3] for i in range(len(words) - 2)] or [words] * bool(words)
+        hashes = [xxhash.xxh64(" ".join(s).encode(), seed=42).intdigest() for s in shingles]
+        expected = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert simhash(text) & (1 << 64) - 1 == expected
+
+
+@pytest.mark.parametrize("block", [BLOCK, 1, 3])
+def test_near_fingerprints_join_the_same_groups_as_all_pairs(spark, block):
     draw = random.Random(6)
     bits = [draw.getrandbits(64) for _ in range(150)]
     bits += [b ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for b in bits[:100] for _ in range(4)] + [0, 1, (1 << 64) - 1]
+    # Many fingerprints of one tile.
+    bits += [(1 << i) | (0xFF << 8) | (1 << 16 + k) for i in range(8) for k in range(8)]
     signed = sorted({b - (1 << 64) if b >> 63 else b for b in bits})
-    links = near_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits bigint"))
+    links = near_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits bigint"), block=block)
     found = {r["node"]: r["root"] for r in components(links).collect()}
     root = {b: b for b in signed}
 
