@@ -23,6 +23,7 @@ from tarewise.operators import settings as _set
 from tarewise.operators import stays as _stays
 from tarewise.plans import display as _disp
 from tarewise.sources import exports as _exports
+from tarewise.sources import profiles as _profiles
 from tarewise.sources import sinks as _sinks
 from tarewise.session import run_dir as _run_dir
 from tarewise.sources.tables import Tables, scan_readings as _scan_readings
@@ -181,6 +182,13 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read.approx_weight_quantiles(_t(spark, data_dir).readings)
 
 
+def weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly weight quantiles of every scale, merged from daily sketches that are stored as files arrive."""
+    store = _run_dir(spark, "weight-profiles")
+    _profiles.update_profiles(spark, data_dir, store)
+    return _profiles.weight_profile(spark, store, F.trunc("day", "month"))
+
+
 def stabilize_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deadband applied to each scale's current reading against the stored anchor."""
     t = _t(spark, data_dir)

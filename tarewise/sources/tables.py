@@ -60,6 +60,11 @@ def _files(spark: SparkSession, path: str) -> list:
     return found
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of every data file of a table, in order."""
+    return sorted(status.getPath().toString() for status in _files(spark, path))
+
+
 def check_table(spark: SparkSession, path: str, name: str, declared: StructType) -> None:
     """Raise unless every file of a table stores every declared column with the declared type.
 
