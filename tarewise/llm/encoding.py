@@ -20,8 +20,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Printable ASCII and Latin letters below U+0250: already composed, without white space.
 _PLAIN = re.compile("[!-~¡-¬®-ɏ]+")
-# Chunks in the younger half of the cache; about 180 MB a worker in all.
-_CACHED_CHUNKS = 600_000
+# Chunks in the younger half of the cache; about 130 MB a worker in all.
+_CACHED_CHUNKS = 400_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
