@@ -1,17 +1,21 @@
 """The main text of web pages.
 
-Pages that mark their article (``article`` or ``main``) give the text inside it,
-without the parts that markup, class or id name as something else: menus, footers,
-side bars, notices, adverts, forms and reader comments. A part that holds the article
-is kept, whatever its name. Of several articles, those inside such parts (comments,
-teasers) count only if there is no other.
-
-Other pages, also those whose article is empty, are told apart from their neighbours. Within a host, copies (pages with
-equal lines) are merged, so that they don't delete each other's text, and pages are sorted
-by URL path, so that neighbours mostly come from one template. The lines of a page
-are aligned with those of the page before and after it by their longest common
-subsequence, and lines that a neighbour shares are deleted; what is left is the
-page's own text.
+A page is told apart from its neighbours. Within a host, copies (pages with equal lines)
+are merged, so that they don't delete each other's text, and pages are sorted by URL path,
+so that neighbours mostly come from one template. The lines of a page are aligned with
+those of the page before and after it by their longest common subsequence. What a
+neighbour shares belongs to the template, the rest is the page's own text.
+
+Markup then corrects this. Menus, footers, side bars, notices, adverts, forms and reader
+comments often differ from page to page; what markup, class or id names as such is left
+out. Articles may repeat a passage of their neighbour; on pages that mark articles
+(``article`` or ``main``) these are therefore kept or deleted whole, and nothing else is
+kept. An article goes if every neighbour shares all its lines, as with promoted articles
+that stand on each page, unless that leaves none. On other pages, also those whose article
+is empty, single lines that a neighbour shares are deleted.
+
+A part that holds the article is kept, whatever its name. Of several articles, those inside
+such parts (comments, teasers) count only if there is no other.
 
 A line is the text of one block element, with character references decoded and
 white space made single blanks. Lines are joined by blanks in page order. Null
@@ -19,7 +23,8 @@ and empty pages have an empty text; unclosed and wrongly nested tags are accepte
 a page without neighbours on its host keeps all its lines. Repeated rows and copies
 are kept and have equal texts. Without an article, pages that differ in a few lines only
 are no copies and lose what they share, unless they have the same id.
-Only neighbouring pages meet, so a host of any size is spread over all tasks.
+Only neighbouring pages meet, by digests of their lines, so a host of any size is spread
+over all tasks and texts are moved once.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from hashlib import sha256
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +97,8 @@ def _tags(page: str) -> Iterator[re.Match]:
         at = tag.end()
 
 
-def lines_of(page: str | None) -> list[tuple[bool, str]]:
-    """The page's lines outside dropped parts, each with whether it lies in an article."""
+def lines_of(page: str | None) -> list[tuple[int, str]]:
+    """The page's lines outside dropped parts, each with the number of its article (from 1), or 0 outside of articles."""
     kept: set[int] = set()
     while True:
         found, holders = _read(page or "", kept)
@@ -103,27 +108,19 @@ def lines_of(page: str | None) -> list[tuple[bool, str]]:
         kept |= holders
 
 
-def _unmarked_lines(page: str) -> list[str]:
-    """The page's lines if none of them lies in an article, else none."""
-    # Most pages with an article are told by its first line.
-    start, _ = _read(page, set(), brief=True)
-    if start and start[-1][0]:
-        return []
-    found = lines_of(page)
-    return [] if any(inside for inside, _ in found) else [text for _, text in found]
-
-
-def _read(page: str, kept: set[int], brief: bool = False) -> tuple[list[tuple[bool, str]], set[int]]:
+def _read(page: str, kept: set[int]) -> tuple[list[tuple[int, str]], set[int]]:
     """The lines, and where the dropped elements start that hold the article.
 
-    Elements that start at ``kept`` are not dropped. A ``brief`` reading ends at the first line in an article.
+    Elements that start at ``kept`` are not dropped. An article inside another one is part of it.
     """
-    found: list[tuple[bool, str]] = []
+    found: list[tuple[int, str]] = []
     parts: list[str] = []
     # Open elements: (name, where it starts if it is dropped, whether it is an article).
     stack: list[tuple[str, int | None, bool]] = []
     open_: Counter[str] = Counter()
-    articles = 0
+    # How many articles are open, and the number of the last outermost one with text.
+    articles = number = 0
+    fresh = False
     # Where the open dropped elements start, and for each dropped element the one around it.
     dropped: list[int] = []
     around: dict[int, int | None] = {}
@@ -141,9 +138,12 @@ def _read(page: str, kept: set[int], brief: bool = False) -> tuple[list[tuple[bo
         return name
 
     def close_line() -> None:
+        nonlocal number, fresh
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((articles > 0, text))
+            if articles and fresh:
+                number, fresh = number + 1, False
+            found.append((number if articles else 0, text))
         parts.clear()
 
     at = 0
@@ -158,8 +158,6 @@ def _read(page: str, kept: set[int], brief: bool = False) -> tuple[list[tuple[bo
             parts.append(" ")
         elif name not in _INLINE:
             close_line()
-            if brief and found and found[-1][0]:
-                return found, set()
         if tag[2]:
             while open_[name] and close() != name:
                 pass
@@ -178,6 +176,7 @@ def _read(page: str, kept: set[int], brief: bool = False) -> tuple[list[tuple[bo
                 around[tag.start()] = dropped[-1] if dropped else None
                 dropped.append(tag.start())
             if name in _ARTICLES:
+                fresh = fresh or not articles
                 articles += 1
                 if dropped:
                     wrapped[name].append((len(dropped), dropped[-1]))
@@ -222,69 +221,95 @@ def common_lines(a: Sequence[str], b: Sequence[str]) -> tuple[list[int], list[in
     return [i for i, _ in reversed(pairs)], [j for _, j in reversed(pairs)]
 
 
-def _marked_texts(pages: DataFrame) -> DataFrame:
-    """Texts of pages with lines in an article, and of pages without any line."""
+def _parts(page: str | None) -> tuple[list[str], list[int], list[str]]:
+    """(the page's lines, the number of each one's article, the texts that are kept or deleted whole).
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i, page in enumerate(batch.column(2)):
-                lines = lines_of(page.as_py())
-                inside = [text for marked, text in lines if marked]
-                if inside or not lines:
-                    rows.append((i, " ".join(inside)))
-            marked = batch.select([0, 1]).take(pa.array([i for i, _ in rows], pa.int64()))
-            yield pa.record_batch([*marked.columns, pa.array([t for _, t in rows], pa.string())], names=["page_id", "url", "text"])
+    These texts are the articles or, on pages without any, the lines; such pages have no numbers.
+    """
+    found = lines_of(page)
+    lines, parts = [text for _, text in found], [number for number, _ in found]
+    if not any(parts):
+        return lines, [], lines
+    articles: list[list[str]] = [[] for _ in range(max(parts))]
+    for number, text in found:
+        if number:
+            articles[number - 1].append(text)
+    return lines, parts, [" ".join(a) for a in articles]
 
-    return pages.mapInArrow(texts, "page_id bigint, url string, text string")
 
+def _key(host: str, lines: list[str], parts: list[int]) -> bytes:
+    """The same for copies of a page on one host, and for them only."""
+    return blake2b("\n".join([host, *lines, str(parts)]).encode(), digest_size=16).digest()
 
-def _own_texts(pages: DataFrame) -> DataFrame:
-    """Texts of pages with lines, but none in an article: their lines without those a neighbour on the host shares."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def template_texts(parts: Sequence[int], shared: Sequence[Sequence[int]]) -> list[int]:
+    """The places of a page's texts that belong to the template, from the lines that each neighbour shares.
+
+    ``parts`` holds the number of each line's article, nothing on pages without articles.
+    """
+    if not parts:
+        return sorted({i for places in shared for i in places})
+    articles = set(parts) - {0}
+    # An article has text of its own if a neighbour lacks one of its lines.
+    own = {parts[i] for places in shared for i in set(range(len(parts))).difference(places)}
+    repeated = articles - own if shared else set()
+    return sorted(number - 1 for number in repeated) if repeated != articles else []
+
+
+def _template_parts(pages: DataFrame) -> DataFrame:
+    """(key, template): the places of the texts to delete, for pages that share some with their neighbours on the host."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_unmarked_lines(p.as_py()) for p in batch.column(2)]
-            keys = [sha256("\n".join(lines).encode()).hexdigest() for lines in found]
-            columns = [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.string())), pa.array(keys, pa.string())]
-            yield pa.record_batch(columns, names=["page_id", "url", "lines", "key"])
+            found = [_parts(p.as_py())[:2] for p in batch.column("html")]
+            keys = [_key(host.as_py(), *f) for host, f in zip(batch.column("host"), found, strict=True)]
+            lines = [[int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "big", signed=True) for line in f[0]] for f in found]
+            made = [pa.array(keys, pa.binary()), pa.array(lines, pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.list_(pa.int32()))]
+            yield pa.record_batch([*batch.select(["host", "path", "page_id"]).columns, *made], names=["host", "path", "page_id", "key", "lines", "parts"])
 
-    host, path = (F.coalesce(F.try_parse_url("url", F.lit(part)), F.lit("")) for part in ("HOST", "PATH"))
-    lined = pages.mapInArrow(split, "page_id bigint, url string, lines array<string>, key string")
-    # Read twice below: pages are parsed once.
-    shared_dir(pages.sparkSession)
-    lined = lined.withColumn("host", host).withColumn("path", path).where(F.size("lines") > 0).checkpoint()
+    digests = pages.mapInArrow(digest, "host string, path string, page_id bigint, key binary, lines array<bigint>, parts array<int>")
     # Copies take part as one page, the first of them.
-    distinct = lined.groupBy("host", "key").agg(F.min(F.struct("path", "page_id", "lines")).alias("page")).select("host", "key", "page.*")
+    first = F.min(F.struct("path", "page_id", "host", "lines", "parts")).alias("page")
+    distinct = digests.where(F.size("lines") > 0).groupBy("key").agg(first).select("key", "page.*")
     placed = with_positions(distinct, ["host", "path", "page_id", "key"], "place")
-    # Each page meets the one before at its own place and the one after at the next.
-    meeting = placed.withColumn("at", F.explode(F.array("place", F.col("place") + 1)))
-    page = F.struct("place", "page_id", "key", "lines")
-    meetings = meeting.groupBy("host", "at").agg(F.sort_array(F.collect_list(page)).alias("pages")).select("host", "pages")
+    # Each page also goes to the places before and after its own.
+    near = placed.withColumn("at", F.explode(F.array(F.col("place") - 1, "place", F.col("place") + 1)))
+    groups = near.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("place", "host", "page_id", "key", "lines", "parts"))).alias("pages"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, pages in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                shared = common_lines(pages[0]["lines"], pages[1]["lines"]) if len(pages) == 2 and pages[0]["page_id"] != pages[1]["page_id"] else ([], [])
-                rows += [(p["place"], host, p["key"], p["lines"], s) for p, s in zip(pages, shared, strict=False)]
-            types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32())]
-            names = ["place", "host", "key", "lines", "shared"]
-            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
-
-    compared = meetings.mapInArrow(compare, "place bigint, host string, key string, lines array<string>, shared array<int>")
-    whole = compared.groupBy("place").agg(
-        F.first("host").alias("host"), F.first("key").alias("key"), F.first("lines").alias("lines"), F.flatten(F.collect_list("shared")).alias("shared")
-    )
-    own = F.filter("lines", lambda line, i: ~F.array_contains("shared", i))
-    texts = whole.select("host", "key", F.array_join(own, " ").alias("text"))
-    return lined.select("page_id", "url", "host", "key").join(texts, ["host", "key"]).select("page_id", "url", "text")
+            for at, group in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page = next((p for p in group if p["place"] == at), None)
+                if page is None:
+                    continue
+                others = [p for p in group if p["host"] == page["host"] and p["page_id"] != page["page_id"]]
+                shared = [
+                    common_lines(p["lines"], page["lines"])[1] if p["place"] < at else common_lines(page["lines"], p["lines"])[0] for p in others
+                ]
+                if template := template_texts(page["parts"], shared):
+                    rows.append((page["key"], template))
+            yield pa.record_batch([pa.array([k for k, _ in rows], pa.binary()), pa.array([t for _, t in rows], pa.list_(pa.int32()))], names=["key", "template"])
+
+    return groups.mapInArrow(compare, "key binary, template array<int>")
 
 
 def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(page_id, url, text) of every page."""
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    return _marked_texts(rows).unionByName(_own_texts(rows))
+    host, path = (F.coalesce(F.try_parse_url("url", F.lit(part)), F.lit("")) for part in ("HOST", "PATH"))
+    rows = rows.withColumn("host", host).withColumn("path", path)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_parts(p.as_py()) for p in batch.column("html")]
+            keys = [_key(host.as_py(), lines, parts) for host, (lines, parts, _) in zip(batch.column("host"), found, strict=True)]
+            columns = [batch.column("page_id"), batch.column("url"), pa.array(keys, pa.binary()), pa.array([t for *_, t in found], pa.list_(pa.string()))]
+            yield pa.record_batch(columns, names=["page_id", "url", "key", "texts"])
+
+    texts = rows.mapInArrow(split, "page_id bigint, url string, key binary, texts array<string>")
+    kept = F.when(F.col("template").isNull(), F.col("texts")).otherwise(F.filter("texts", lambda _, i: ~F.array_contains("template", i)))
+    return texts.join(_template_parts(rows), "key", "left").select("page_id", "url", F.array_join(kept, " ").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

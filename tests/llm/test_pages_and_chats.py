@@ -82,6 +82,18 @@ def test_article_tags_outside_the_markup_mark_no_article(spark):
     assert found == {k: f"Own text {k}." for k in range(4)} | {4: "Text"}
 
 
+def test_articles_that_all_neighbours_repeat_are_no_text_of_the_page(spark):
+    promoted, passage = "<article><h2>Read our guide</h2><p>It is free.</p></article>", "<p>As we wrote before.</p>"
+    rows = [(k, f"http://a/{k}", f"<div>Menu {k}</div><article><h1>Own {k}</h1>{passage}</article>{promoted}") for k in range(4)]
+    # A republished article is shared by one neighbour only, and a page keeps its only article.
+    rows += [(4, "http://a/4", "<article>Old</article><article>New</article>"), (5, "http://a/5", "<article>Old</article><p>x</p>")]
+    rows.append((6, "http://b/1", f"{promoted}<article>Alone</article>"))
+    found = {r["page_id"]: r["text"] for r in extract_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    own = {k: f"Own {k} As we wrote before." for k in range(3)}
+    own[3] = "Own 3 As we wrote before. Read our guide It is free."
+    assert found == own | {4: "Old New", 5: "Old", 6: "Read our guide It is free. Alone"}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         return max((n for n in range(len(a) + 1) for x in itertools.combinations(a, n) if all(c in it for it in [iter(b)] for c in x)), default=0)
