@@ -155,3 +155,21 @@ def test_current_reading_against_stored_anchor(spark):
     assert got == {1: (1000, False), 2: (1000, False), 3: (1011, True), 4: (None, True)}
     for r in stabilize_weight(snap, _config(spark, 10, 1000)).where(~F.col("anchor_changed")).collect():
         assert abs(r["raw_weight"] - r["weight"]) <= 10
+
+
+def _many_readings(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(minutes=i), 1, 1, i % 50, 1000 + i * 7 % 45) for i in range(3000)]
+    return spark.createDataFrame(rows, READING_SCHEMA)
+
+
+def _tasks(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_more_readings_are_spread_over_more_tasks_with_a_shared_anchor(spark, monkeypatch):
+    monkeypatch.setattr("tarewise.operators.deadband.READINGS_PER_TASK", 100)
+    readings = _many_readings(spark)
+    got = stabilize_shared(readings, _config(spark, 20, 1000))
+    assert _tasks(got) > 12
+    assert _as_dict(got) == _brute(readings.collect(), 20, 1000, lambda r: 0)
