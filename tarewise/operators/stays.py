@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarewise.operators.deadband import MONTH, time_of
+from tarewise.operators.deadband import MONTH, spread, time_of
 from tarewise.sources.schemas import SCALE_KEY
 
 BRANCH_KEY = ["company_id", "branch_id"]
@@ -30,13 +30,14 @@ def _merged_run() -> list[Column]:
     ]
 
 
-def truck_stays(steady: DataFrame, config: DataFrame, chunk_seconds: int = MONTH) -> DataFrame:
+def truck_stays(steady: DataFrame, config: DataFrame, chunk_seconds: int = MONTH, partitions: int | None = None) -> DataFrame:
     """One row per stay of a truck on a scale, with when it came and left and what it weighed.
 
     ``steady`` holds readings with their steadied weight, each once, and ``config`` the
     minimum tare. Readings without a weight are skipped. ``left_at`` is the time of the
     next reading at or below the minimum tare, null while the truck is still there.
     Trucks that follow each other without such a reading count as one stay.
+    ``partitions`` are those of ``deadband.partitions_for``.
     """
     known = steady.where("weight IS NOT NULL").crossJoin(F.broadcast(config.where("min_tare IS NOT NULL").select("min_tare")))
     rows = known.select(
@@ -44,6 +45,7 @@ def truck_stays(steady: DataFrame, config: DataFrame, chunk_seconds: int = MONTH
         time_of(F.col("ts"), chunk_seconds).alias("_chunk"),
         (F.col("weight") > F.col("min_tare")).alias("_loaded"),
     )
+    rows = spread(rows, [*SCALE_KEY, "_chunk"], partitions)
     chunk = Window.partitionBy(*SCALE_KEY, "_chunk").orderBy("ts", "reading_id")
     begins = F.coalesce(F.lag("_loaded").over(chunk) != F.col("_loaded"), F.lit(True))
     numbered = rows.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(chunk))

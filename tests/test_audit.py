@@ -52,6 +52,13 @@ def test_stays_equal_a_loop_for_any_chunk_length(spark, seconds):
     assert {tuple(r) for r in found} == _stays(rows) and len(found) == len(_stays(rows))
 
 
+def test_stays_are_spread_over_the_given_partitions(spark):
+    rows = [(1, 1, i % 50, i, T0 + dt.timedelta(minutes=i), 9000 * (i // 50 % 2)) for i in range(3000)]
+    found = truck_stays(spark.createDataFrame(rows, STEADY), _config(spark), partitions=30)
+    assert found.select(F.spark_partition_id()).distinct().count() > 12
+    assert {tuple(r) for r in found.collect()} == _stays(rows)
+
+
 def test_stays_by_example(spark):
     rows = [(1, 1, 1, i, T0 + dt.timedelta(minutes=i), w) for i, w in enumerate([0, 15000, None, 15100, 7000, 40000])]
     steady = spark.createDataFrame(rows, STEADY)
