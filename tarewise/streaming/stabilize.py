@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
-from tarewise.operators.deadband import MONTH, stabilize_from
+from tarewise.operators.deadband import MONTH, partitions_for, stabilize_from
 from tarewise.sources.schemas import SCALE_KEY
 from tarewise.streaming.batches import Versions, batch_folder, read_batches
 
@@ -55,7 +55,7 @@ def stabilize_next(readings: DataFrame, anchors: DataFrame, config: DataFrame) -
     kept = rows.where(F.col("_last").isNull() | F.col("_last.ts").isNull() | later)
     first = F.broadcast(config.select("band", F.col("anchor").alias("_first")))
     begun = kept.crossJoin(first).withColumn("anchor", F.coalesce("_last.anchor", "_first"))
-    return stabilize_from(begun.drop("_scale", "_last", "_first"), KEY, MONTH)
+    return stabilize_from(begun.drop("_scale", "_last", "_first"), KEY, MONTH, partitions_for(readings))
 
 
 def anchors_after(steady: DataFrame, anchors: DataFrame) -> DataFrame:

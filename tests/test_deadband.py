@@ -17,6 +17,7 @@ from tarewise.operators.deadband import (
 )
 from tarewise.operators.settings import scale_config
 from tarewise.sources.tables import Tables
+from tarewise.streaming.stabilize import ANCHORS, stabilize_next
 
 READING_SCHEMA = "reading_id bigint, ts timestamp_ntz, company_id bigint, branch_id bigint, scale_id bigint, weight bigint"
 
@@ -173,3 +174,12 @@ def test_more_readings_are_spread_over_more_tasks_with_a_shared_anchor(spark, mo
     got = stabilize_shared(readings, _config(spark, 20, 1000))
     assert _tasks(got) > 12
     assert _as_dict(got) == _brute(readings.collect(), 20, 1000, lambda r: 0)
+
+
+def test_more_readings_are_spread_over_more_tasks_with_an_anchor_a_scale(spark, monkeypatch):
+    monkeypatch.setattr("tarewise.operators.deadband.READINGS_PER_TASK", 100)
+    readings = _many_readings(spark)
+    anchors = spark.createDataFrame([], ANCHORS)
+    for got in (stabilize_history(readings, _config(spark, 20, 1000)), stabilize_next(readings, anchors, _config(spark, 20, 1000))):
+        assert _tasks(got) > 12
+        assert _as_dict(got) == _brute(readings.collect(), 20, 1000, lambda r: r["scale_id"])
